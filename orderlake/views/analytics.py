@@ -70,3 +70,25 @@ def lake_as_of(spark: SparkSession, lake_root: str, as_of: str = SALE_DAY,
 def user_dimension_upsert(spark: SparkSession, lake_root: str, cut: str = SALE_DAY) -> DataFrame:
     """The user dimension up to a cut date merged with the accounts loaded after it."""
     return dedup.user_dimension_upsert(Lake(spark, lake_root).user_account, cut)
+
+
+def revenue_by_country(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Dollar revenue per buyer country, spelling variants merged."""
+    lake = Lake(spark, lake_root)
+    return sales.revenue_by_country(lake.order_detail, lake.user_details)
+
+
+def daily_demand_forecast(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Next week's units per product from the last four weeks of sales, with stock cover."""
+    from orderlake.operators.forecast import demand_forecast
+
+    lake = Lake(spark, lake_root)
+    return demand_forecast(lake.shop_orders, lake.product, lake.inventory)
+
+
+def user_identity_resolution(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Accounts grouped by shared email or address, transitively."""
+    from orderlake.operators.identity import connected_accounts
+
+    lake = Lake(spark, lake_root)
+    return connected_accounts(lake.user_account, lake.user_details)
