@@ -21,7 +21,11 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
+# On read, the CSV parser reports an unquoted empty cell as the null marker and a quoted
+# empty cell as the empty value. With nullValue '' both would compare equal to it and
+# become NULL, so the marker is a character that never occurs in the data.
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "multiLine": "true",
+                "mode": "FAILFAST"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
