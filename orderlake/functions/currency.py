@@ -38,6 +38,25 @@ def usd_amount(total: Column | str = "total", unit: Column | str = "unit") -> Co
     return F.when(unit == F.lit(VND), vnd).otherwise(total.cast("decimal(20,0)")).cast(USD_TYPE)
 
 
+def usd_cents(total: Column | str = "total", unit: Column | str = "unit") -> Column:
+    """The dollar value of :func:`usd_amount` in whole cents, as BIGINT.
+
+    VND lines are rounded half away from zero to the cent, exactly as the
+    ``DECIMAL(22,2)`` value is; sums of cents are then plain 64-bit additions,
+    exact, and much cheaper per row than wide decimals.
+    """
+    total, unit = _col(total), _col(unit)
+    # Integral division: exact for any BIGINT amount, unlike floating-point division.
+    magnitude = F.call_function("div", F.abs(total) * F.lit(4) + F.lit(500), F.lit(1000))
+    vnd = F.when(total < 0, -magnitude).otherwise(magnitude)
+    return F.when(unit == F.lit(VND), vnd).otherwise(total * F.lit(100)).cast("bigint")
+
+
+def cents_to_usd(cents: Column, type_name: str = USD_TYPE) -> Column:
+    """Whole cents back to a dollar DECIMAL with two decimals (exact)."""
+    return (cents.cast("decimal(38,0)") * F.lit(Decimal("0.01"))).cast(type_name)
+
+
 def wrap_int32(value: Column) -> Column:
     """The value a 32-bit two's-complement integer would hold after overflow."""
     return (F.pmod(value + F.lit(2 ** 31), F.lit(2 ** 32)) - F.lit(2 ** 31)).cast("int")

@@ -26,10 +26,17 @@ def prefixed_details(details: DataFrame, prefix: str = "d_",
     return details.select([F.col(c).alias(prefix + c) for c in columns])
 
 
-def restrict_to_keys(df: DataFrame, column: str, keys: DataFrame, key_column: str) -> DataFrame:
-    """Rows of ``df`` whose ``column`` occurs among ``keys`` (a map-side filter when keys are small)."""
-    distinct_keys = keys.select(F.col(key_column).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    distinct_keys = broadcast_if_bounded(distinct_keys, persist=True)
+def restrict_to_keys(df: DataFrame, column: str, keys: DataFrame, key_column: str,
+                     checked_small: bool = False) -> DataFrame:
+    """Rows of ``df`` whose ``column`` occurs among ``keys`` (a map-side filter when keys are small).
+
+    ``checked_small`` says the caller has already proven ``keys`` small and distinct.
+    """
+    distinct_keys = keys.select(F.col(key_column).alias("_key")).where(F.col("_key").isNotNull())
+    if checked_small:
+        distinct_keys = F.broadcast(distinct_keys)
+    else:
+        distinct_keys = broadcast_if_bounded(distinct_keys.distinct(), persist=True)
     return df.join(distinct_keys, df[column] == distinct_keys["_key"], "left_semi")
 
 

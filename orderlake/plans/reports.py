@@ -28,13 +28,13 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.currency import compat_amount, usd_amount
+from orderlake.functions.currency import cents_to_usd, compat_amount, usd_cents
 from orderlake.functions.dates import to_date_value
 from orderlake.functions.stamps import stamp_run_date
 from orderlake.operators.cleaning import (clean_details, clean_orders, drop_incomplete,
                                           on_business_date)
 from orderlake.operators.joins import restrict_to_keys
-from orderlake.plans.broadcast import broadcast_if_bounded
+from orderlake.plans.broadcast import broadcast_if_bounded, fits
 
 COMPAT = "compat"
 CORRECTED = "corrected"
@@ -61,7 +61,7 @@ def _with_dimensions(facts: DataFrame, product: DataFrame, inventory: DataFrame,
 
     Repeated product or stock rows multiply the facts, as a row-level join would.
     """
-    dims = broadcast_if_bounded(product_stock(product, inventory))
+    dims = broadcast_if_bounded(product_stock(product, inventory), persist=True)
     joined = facts.join(dims, facts["product_id"] == dims["p_id"], "inner")
     return (joined.groupBy(*extra_keys, *GROUP_KEYS)
             .agg(F.sum("sales").alias("Sales"), F.sum("revenue").alias("Revenue")))
@@ -77,11 +77,14 @@ def compat_groups(orders: DataFrame, details: DataFrame, product: DataFrame,
                            run_date)
     per_product = (day.groupBy("product_id")
                    .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("order_rows")))
-    per_product = broadcast_if_bounded(per_product, persist=True)
+    per_product = per_product.persist()
+    small = fits(per_product)
+    if small:
+        per_product = F.broadcast(per_product)
     # Payment lines are keyed by product id under this profile: keep only the
     # lines whose order_id is one of the day's products, then sum per key.
     lines = (restrict_to_keys(details.select("order_id", "total", "unit"), "order_id",
-                              per_product, "product_id")
+                              per_product, "product_id", checked_small=small)
              .groupBy("order_id")
              .agg(F.count(F.lit(1)).alias("lines"), F.sum(compat_amount()).alias("amount")))
     facts = (per_product.join(lines, per_product["product_id"] == lines["order_id"], "inner")
@@ -107,9 +110,9 @@ def daily_gross_revenue_compat(orders: DataFrame, details: DataFrame, product: D
 
 
 def order_amounts(details: DataFrame) -> DataFrame:
-    """Dollar amount per order_id over the payment lines the corrected cleaning keeps."""
+    """Dollar amount (in whole cents) per order_id over the payment lines the corrected cleaning keeps."""
     return (clean_details(details.select("order_id", "user_id", "total", "unit"))
-            .groupBy("order_id").agg(F.sum(usd_amount()).alias("amount")))
+            .groupBy("order_id").agg(F.sum(usd_cents()).alias("amount")))
 
 
 def corrected_groups(orders: DataFrame, details: DataFrame, product: DataFrame,
@@ -130,7 +133,7 @@ def corrected_groups(orders: DataFrame, details: DataFrame, product: DataFrame,
     groups = _with_dimensions(facts, product, inventory, extra_keys=("business_date",))
     return groups.select(
         "business_date", *GROUP_KEYS, "Sales",
-        F.col("Revenue").cast(REVENUE_TYPE).alias("Revenue"),
+        cents_to_usd(F.col("Revenue"), REVENUE_TYPE).alias("Revenue"),
         (F.col("inv_quantity") - F.col("Sales")).cast("bigint").alias("LeftOver"))
 
 
