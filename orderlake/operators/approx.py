@@ -17,6 +17,9 @@ from orderlake.plans.broadcast import broadcast_if_bounded
 EXACT_BELOW = 1000
 HLL_LG_CONFIG_K = 14  # 16,384 registers: about 0.8% standard error
 QUANTILE_ACCURACY = 10_000  # rank error about n / 10,000
+# Relative standard error of column-profile distinct estimates: 2% keeps them well
+# inside a 5% tolerance at a quarter of the sketch size (and cost) of 1%.
+PROFILE_RSD = 0.02
 
 
 def approx_distinct_per_key(pairs: DataFrame, key: str, value: str,
@@ -84,7 +87,7 @@ def approx_column_profile(tables: dict[str, DataFrame], exact_below: int = 100)
         stats = df.agg(
             F.count(F.lit(1)).alias("_rows"),
             *[F.struct(F.count_if(F.col(c).isNull()).alias("nulls"),
-                       F.approx_count_distinct(c, 0.01).alias("est"),
+                       F.approx_count_distinct(c, PROFILE_RSD).alias("est"),
                        F.min(c).cast("string").alias("lo"),
                        F.max(c).cast("string").alias("hi")).alias(c) for c in columns])
         long_form = stats.unpivot("_rows", columns, "column_name", "s").select(
