@@ -16,6 +16,20 @@ SQL_FILES = {
     "order_quarantine": "operators/order_quarantine.sql",
     "order_quarantine_corrected": "operators/order_quarantine_corrected.sql",
     "detail_quarantine_corrected": "operators/detail_quarantine_corrected.sql",
+    "revenue_by_business_date": "plans/revenue_by_business_date.sql",
+    "amount_overflow_audit": "operators/amount_overflow_audit.sql",
+    "order_fanout": "operators/order_fanout.sql",
+    "product_label_collisions": "operators/product_label_collisions.sql",
+    "late_arrival_audit": "operators/late_arrival_audit.sql",
+    "date_format_profile": "operators/date_format_profile.sql",
+    "unparseable_dates": "operators/unparseable_dates.sql",
+    "lake_dedup": "operators/lake_dedup.sql",
+    "lake_as_of": "operators/lake_as_of.sql",
+    "buyer_revenue": "operators/buyer_revenue.sql",
+    "payment_mix_by_day": "operators/payment_mix_by_day.sql",
+    "currency_mix_by_day": "operators/currency_mix_by_day.sql",
+    "top_products_by_units": "operators/top_products_by_units.sql",
+    "reject_rate_by_load_date": "operators/reject_rate_by_load_date.sql",
 }
 
 
