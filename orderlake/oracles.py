@@ -30,6 +30,13 @@ SQL_FILES = {
     "currency_mix_by_day": "operators/currency_mix_by_day.sql",
     "top_products_by_units": "operators/top_products_by_units.sql",
     "reject_rate_by_load_date": "operators/reject_rate_by_load_date.sql",
+    "user_latest_address": "operators/user_latest_address.sql",
+    "duplicate_emails": "operators/duplicate_emails.sql",
+    "daily_units_by_category": "operators/daily_units_by_category.sql",
+    "cumulative_stock_position": "operators/cumulative_stock_position.sql",
+    "hot_key_profile": "operators/hot_key_profile.sql",
+    "orphan_reference_audit": "operators/orphan_reference_audit.sql",
+    "duplicate_load_audit": "operators/duplicate_load_audit.sql",
 }
 
 
