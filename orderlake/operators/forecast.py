@@ -71,3 +71,11 @@ def demand_forecast(orders: DataFrame, product: DataFrame, inventory: DataFrame,
         F.lit(last + _dt.timedelta(days=horizon_days)).alias("forecast_to"),
         "stock",
         F.when(rate > 0, F.col("stock") / rate).cast("double").alias("days_of_cover"))
+
+
+def reorder_alerts(forecast: DataFrame) -> DataFrame:
+    """Products whose forecast demand exceeds their stock (or that have no stock row), with the gap."""
+    return (forecast.where((F.col("forecast_units") > F.coalesce(F.col("stock"), F.lit(0))))
+            .select("product_id", "Make", "Model", "Category", "forecast_units", "stock",
+                    (F.col("forecast_units") - F.coalesce(F.col("stock"), F.lit(0))).cast("bigint").alias("shortfall"),
+                    "forecast_from", "forecast_to"))

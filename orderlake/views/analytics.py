@@ -92,3 +92,11 @@ def user_identity_resolution(spark: SparkSession, lake_root: str) -> DataFrame:
 
     lake = Lake(spark, lake_root)
     return connected_accounts(lake.user_account, lake.user_details)
+
+
+def stock_reorder_alerts(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Products whose forecast demand for the coming week exceeds their stock, with the shortfall."""
+    from orderlake.operators.forecast import demand_forecast, reorder_alerts
+
+    lake = Lake(spark, lake_root)
+    return reorder_alerts(demand_forecast(lake.shop_orders, lake.product, lake.inventory))
