@@ -37,6 +37,22 @@ SQL_FILES = {
     "hot_key_profile": "operators/hot_key_profile.sql",
     "orphan_reference_audit": "operators/orphan_reference_audit.sql",
     "duplicate_load_audit": "operators/duplicate_load_audit.sql",
+    "filter_incomplete": "operators/filter_incomplete.sql",
+    "drop_incomplete": "operators/drop_incomplete.sql",
+    "filter_business_date": "operators/filter_business_date.sql",
+    "empty_to_null": "functions/empty_to_null.sql",
+    "stamp_run_date": "functions/stamp_run_date.sql",
+    "join_rejects_details": "operators/join_rejects_details.sql",
+    "join_orders_details": "operators/join_orders_details.sql",
+    "join_product": "operators/join_product.sql",
+    "join_inventory": "operators/join_inventory.sql",
+    "report_limit": "plans/report_limit.sql",
+    "leftover_stock": "plans/leftover_stock.sql",
+    "oversold_products": "plans/oversold_products.sql",
+    "revenue_rollup_make_category": "plans/revenue_rollup_make_category.sql",
+    "user_dimension_upsert": "operators/user_dimension_upsert.sql",
+    "table_preview": "sources/table_preview.sql",
+    "assign_surrogate_ids": "sources/assign_surrogate_ids.sql",
 }
 
 
