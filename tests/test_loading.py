@@ -33,6 +33,7 @@ def test_csv_fields_dialect(spark):
         '',
         '   ',
         '5,6,7,8,9',
+        ',10000011,9,"2023-03-02"',
     ])
     got = {(r.line_no, r.position): (r.column_name, r.value, r.field_count) for r in csv_fields(lines).collect()}
     assert got[(2, 2)] == ("product_id", 'x "q", y', 4)
@@ -41,6 +42,7 @@ def test_csv_fields_dialect(spark):
     assert got[(3, 4)] == ("created_at", "2023-04-10", 4)
     assert got[(5, 1)] == ("id", "   ", 1)
     assert got[(6, 5)] == (None, "9", 5)
+    assert [got[(7, i)][1] for i in range(1, 5)] == [None, "10000011", "9", "2023-03-02"]
     assert not any(k[0] == 4 for k in got)
 
 
