@@ -53,6 +53,11 @@ SQL_FILES = {
     "user_dimension_upsert": "operators/user_dimension_upsert.sql",
     "table_preview": "sources/table_preview.sql",
     "assign_surrogate_ids": "sources/assign_surrogate_ids.sql",
+    "high_water_mark": "sources/high_water_mark.sql",
+    "null_audit": "operators/null_audit.sql",
+    "constraint_violations": "operators/constraint_violations.sql",
+    "lake_partition_summary": "operators/lake_partition_summary.sql",
+    "profile_diff": "plans/profile_diff.sql",
 }
 
 

@@ -29,8 +29,12 @@ READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "multiLi
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the CSV dataset at ``path``: header, no index column, NULL as an empty cell."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write a new CSV dataset at ``path``: header, no index column, NULL as an empty cell.
+
+    An existing dataset at ``path`` is never deleted; the write fails instead, so
+    a new version goes to a new path and readers move to it.
+    """
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -106,10 +106,14 @@ def append_lake(df: DataFrame, root: str, table: str) -> None:
     df.write.mode("append").partitionBy(*LOAD_DATE_COLUMNS).parquet(table_path(root, table))
 
 
-def rewrite_lake(df: DataFrame, root: str, table: str) -> None:
-    """Replace a lake table (all partitions) with the given rows."""
+def write_new_lake_table(df: DataFrame, root: str, table: str) -> None:
+    """Write rows as a new lake table partitioned by year, month, day; an existing one is refused.
+
+    Used to publish a rewritten table (for example deduplicated) under a new root
+    that readers then switch to, instead of deleting the old files in place.
+    """
     check_lake_columns(df)
-    df.write.mode("overwrite").partitionBy(*LOAD_DATE_COLUMNS).parquet(table_path(root, table))
+    df.write.mode("errorifexists").partitionBy(*LOAD_DATE_COLUMNS).parquet(table_path(root, table))
 
 
 class Lake:

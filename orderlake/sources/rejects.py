@@ -2,19 +2,30 @@
 
 Two layouts. The historical one appends every run's rejects to one
 unpartitioned Parquet dataset (so a rerun, or the next day, repeats them). The
-corrected one keeps one snapshot per run date in ``run_date=YYYY-MM-DD``
-folders; a run overwrites only its own folder, so rerunning a date replaces its
-snapshot and never touches another run's.
+corrected one keeps one snapshot per run date. A run writes its snapshot as a
+new version folder and then records that version in an append-only manifest
+(``_manifest``, which dataset readers skip); readers take, per run date, the
+newest recorded version. Rerunning a date therefore replaces what readers see,
+atomically, a run that fails before recording leaves the previous snapshot in
+force, and no file is ever deleted.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import time
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from orderlake.functions.dates import to_date_value
+from orderlake.sources.lake import is_missing_path
+
+MANIFEST_SCHEMA = StructType([StructField("run_date", DateType(), False),
+                              StructField("version", StringType(), False)])
 
 
 def append_rejects(rows: DataFrame, path: str) -> None:
@@ -22,10 +33,19 @@ def append_rejects(rows: DataFrame, path: str) -> None:
     rows.write.mode("append").parquet(path)
 
 
-def replace_run_snapshot(rows: DataFrame, path: str, run_date: str | _dt.date) -> None:
-    """Replace this run date's snapshot (even with no rows); other runs stay."""
-    day = to_date_value(run_date).isoformat()
-    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/run_date={day}")
+def _manifest(path: str) -> str:
+    return f"{path.rstrip('/')}/_manifest"
+
+
+def replace_run_snapshot(rows: DataFrame, path: str, run_date: str | _dt.date) -> str:
+    """Make ``rows`` this run date's snapshot (even with no rows); other runs stay. Returns the version."""
+    day = to_date_value(run_date)
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    rows.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/run_date={day.isoformat()}/version={version}")
+    spark = rows.sparkSession
+    spark.createDataFrame([(day, version)], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
+        _manifest(path))
+    return version
 
 
 def write_rejects(rows: DataFrame, path: str, run_date: str | _dt.date, mode: str = "replace") -> None:
@@ -38,8 +58,23 @@ def write_rejects(rows: DataFrame, path: str, run_date: str | _dt.date, mode: st
         raise ValueError("mode must be 'append' or 'replace'")
 
 
+def current_versions(spark: SparkSession, path: str) -> list[tuple[_dt.date, str]]:
+    """The newest recorded version of every run date (one small row per run)."""
+    try:
+        manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(_manifest(path))
+    except AnalysisException as exc:
+        if is_missing_path(exc):
+            return []
+        raise
+    return [(r.run_date, r.version) for r in manifest.groupBy("run_date").agg(F.max("version").alias("version")).collect()]
+
+
 def read_snapshots(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Every run's snapshot, with ``run_date`` (DATE) first."""
-    full = StructType([*schema.fields, StructField("run_date", DateType(), True)])
-    df = spark.read.schema(full).parquet(path)
-    return df.select("run_date", *[f.name for f in schema.fields])
+    """Every run's current snapshot, with ``run_date`` (DATE) first."""
+    columns = [f.name for f in schema.fields]
+    out = spark.createDataFrame([], StructType([StructField("run_date", DateType(), True), *schema.fields]))
+    for day, version in current_versions(spark, path):
+        folder = f"{path.rstrip('/')}/run_date={day.isoformat()}/version={version}"
+        out = out.unionByName(spark.read.schema(schema).parquet(folder)
+                              .select(F.lit(day).alias("run_date"), *columns))
+    return out

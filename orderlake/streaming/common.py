@@ -54,3 +54,27 @@ def load_date_filter(dates: list[tuple[str, str, str]]):
     for year, month, day in dates:
         cond = cond | ((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day))
     return cond
+
+
+def unwritten_rows(spark: SparkSession, rows: DataFrame, root: str, table: str,
+                   schema=None) -> DataFrame:
+    """Rows of a batch not yet in the target (as a multiset), reading only the batch's load dates.
+
+    A batch replayed after a crash subtracts what its earlier attempt already
+    committed, so appending the result leaves each row exactly as many times as
+    it occurs in the batch, and nothing is ever deleted.
+    """
+    from pyspark.errors import AnalysisException
+
+    from orderlake.sources.lake import is_missing_path, read_lake
+
+    dates = batch_load_dates(rows)
+    if not dates:
+        return rows.limit(0)
+    try:
+        present = read_lake(spark, root, table, schema).where(load_date_filter(dates))
+    except AnalysisException as exc:
+        if is_missing_path(exc):
+            return rows
+        raise
+    return rows.exceptAll(present.select(*rows.columns))

@@ -7,8 +7,9 @@ it merges the batch's per-load-date maxima into the state, derives each load
 date's watermark from the loads before it, and emits the batch's rows whose
 business date lies before their load's watermark. Computing per load date
 makes the result independent of how many loads one micro-batch carries. State
-and output are written per batch id, so a replayed batch rewrites its own
-files and reads the state of the batch before it.
+and flags are appended tagged with the batch id; a replayed batch reads the
+state of the batch before it and subtracts the flags its earlier attempt
+committed, so nothing is counted twice and no file is deleted.
 """
 
 from __future__ import annotations
@@ -25,11 +26,13 @@ from orderlake.streaming.common import read_lake_stream, start_batches
 WATERMARK_DELAY_DAYS = 7
 
 
-def _read_state(spark: SparkSession, state_root: str, batch_id: int) -> DataFrame | None:
-    if batch_id == 0:
-        return None
+STATE_SCHEMA = "batch bigint, load_date date, latest date"
+FLAG_SCHEMA = "batch bigint, id bigint, business_date date, load_date date, watermark date"
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(f"{state_root}/batch={batch_id - 1}")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
         if is_missing_path(exc):
             return None
@@ -41,19 +44,26 @@ def flag_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_root:
                           load_date().alias("load_date"))
              .where(F.col("business_date").isNotNull()))
     batch_max = dated.groupBy("load_date").agg(F.max("business_date").alias("latest"))
-    previous = _read_state(spark, state_root, batch_id)
-    state = batch_max if previous is None else previous.select("load_date", "latest").unionByName(batch_max)
+    saved = _read(spark, state_root, STATE_SCHEMA)
+    state = batch_max
+    if saved is not None:
+        state = saved.where(F.col("batch") == batch_id - 1).select("load_date", "latest").unionByName(batch_max)
     state = state.groupBy("load_date").agg(F.max("latest").alias("latest"))
-    state.coalesce(1).write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
-    saved = spark.read.parquet(f"{state_root}/batch={batch_id}")
+    state.select(F.lit(batch_id).cast("bigint").alias("batch"), "load_date", "latest").coalesce(1) \
+        .write.mode("append").parquet(state_root)
+    current = _read(spark, state_root, STATE_SCHEMA).where(F.col("batch") == batch_id) \
+        .groupBy("load_date").agg(F.max("latest").alias("latest"))
     # One row per load date: the window spans the calendar, not the data.
     earlier = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
-    marks = saved.select("load_date", F.date_sub(F.max("latest").over(earlier),
-                                                 WATERMARK_DELAY_DAYS).alias("watermark"))
+    marks = current.select("load_date", F.date_sub(F.max("latest").over(earlier),
+                                                    WATERMARK_DELAY_DAYS).alias("watermark"))
     late = (dated.join(F.broadcast(marks), "load_date")
             .where(F.col("business_date") < F.col("watermark"))
-            .select("id", "business_date", "load_date", "watermark"))
-    late.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+            .select(F.lit(batch_id).cast("bigint").alias("batch"), "id", "business_date", "load_date", "watermark"))
+    written = _read(spark, output, FLAG_SCHEMA)
+    if written is not None:
+        late = late.exceptAll(written.where(F.col("batch") == batch_id))
+    late.write.mode("append").parquet(output)
 
 
 def start_late_orders(spark: SparkSession, landing_root: str, state_root: str, output: str, checkpoint: str,
@@ -64,8 +74,7 @@ def start_late_orders(spark: SparkSession, landing_root: str, state_root: str, o
 
 
 def read_flags(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema("id bigint, business_date date, load_date date, watermark date").parquet(
-        output).select("id", "business_date", "load_date", "watermark")
+    return spark.read.schema(FLAG_SCHEMA).parquet(output).select("id", "business_date", "load_date", "watermark")
 
 
 def late_orders(orders: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Streaming quarantine: divert failing orders to the reject dataset as they arrive.
 
-Rejects of batch ``n`` are written to their own ``batch=n`` folder with
-overwrite, so a replayed batch replaces its own output; clean rows go on to the
-lake through the exactly-once ingest. The reject dataset read whole equals the
-batch quarantine over every row that arrived.
+Rejects are appended to a reject table partitioned by load date; a batch
+replayed after a crash first subtracts the rejects its earlier attempt already
+committed (only the batch's own load dates are read), so each failing row is
+kept exactly once and nothing is deleted. Clean rows go on to the lake through
+the exactly-once ingest. The reject table read whole equals the batch
+quarantine over every row that arrived.
 """
 
 from __future__ import annotations
@@ -14,27 +16,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators.cleaning import order_reject_reason
 from orderlake.schemas import ORDER_REJECT_SCHEMA
-from orderlake.streaming.common import read_lake_stream, start_batches
+from orderlake.sources.lake import append_lake, read_lake
+from orderlake.streaming.common import read_lake_stream, start_batches, unwritten_rows
 from orderlake.streaming.ingest import append_batch
 
+REJECT_TABLE = "order_rejects"
 
-def divert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, rejects_path: str,
-                 clean_root: str | None) -> None:
+
+def divert_batch(spark: SparkSession, batch: DataFrame, rejects_root: str, clean_root: str | None) -> None:
     tagged = batch.withColumn("reason", order_reject_reason())
-    rejects = tagged.where(F.col("reason").isNotNull())
-    rejects.write.mode("overwrite").parquet(f"{rejects_path.rstrip('/')}/batch={batch_id}")
+    rejects = tagged.where(F.col("reason").isNotNull()).select(*ORDER_REJECT_SCHEMA.fieldNames())
+    new = unwritten_rows(spark, rejects, rejects_root, REJECT_TABLE, ORDER_REJECT_SCHEMA)
+    if new.limit(1).count() > 0:
+        append_lake(new, rejects_root, REJECT_TABLE)
     if clean_root:
         append_batch(spark, tagged.where(F.col("reason").isNull()).drop("reason"), clean_root, "shop_orders")
 
 
-def start_quarantine(spark: SparkSession, landing_root: str, rejects_path: str, checkpoint: str,
+def start_quarantine(spark: SparkSession, landing_root: str, rejects_root: str, checkpoint: str,
                      clean_root: str | None = None, max_files_per_trigger: int | None = None,
                      available_now: bool = True) -> StreamingQuery:
     stream = read_lake_stream(spark, landing_root, "shop_orders", max_files_per_trigger)
-    return start_batches(stream, lambda df, bid: divert_batch(spark, df, bid, rejects_path, clean_root),
+    return start_batches(stream, lambda df, _id: divert_batch(spark, df, rejects_root, clean_root),
                          checkpoint, available_now)
 
 
-def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
-    """Every batch's rejects, in the batch quarantine's columns."""
-    return spark.read.schema(ORDER_REJECT_SCHEMA).parquet(rejects_path).select(*ORDER_REJECT_SCHEMA.fieldNames())
+def read_rejects(spark: SparkSession, rejects_root: str) -> DataFrame:
+    """Every diverted row, in the batch quarantine's columns."""
+    return read_lake(spark, rejects_root, REJECT_TABLE, ORDER_REJECT_SCHEMA).select(
+        *ORDER_REJECT_SCHEMA.fieldNames())

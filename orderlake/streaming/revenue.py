@@ -2,12 +2,15 @@
 
 Orders and payment lines arrive as two file streams, unioned into one tagged
 stream so they share one checkpoint. Each micro-batch appends its rows to
-accumulated copies (rows as they stand, so repeated rows count as in the batch
-report), finds the business dates it can change (dates of its orders, and of
-the already-known orders its payment lines belong to), recomputes the report
-only for those dates from the accumulated rows, and replaces exactly those date
-partitions of the report. A payment line arriving after its order therefore
-still counts, and the final report equals the batch backfill over the same rows.
+accumulated copies partitioned by load date (rows as they stand, so repeated
+rows count as in the batch report; a replayed batch subtracts what its earlier
+attempt committed), finds the business dates it can change (dates of its
+orders, and of the already-known orders its payment lines belong to),
+recomputes the report only for those dates from the accumulated rows, and
+appends them to the report log tagged with the batch id. Readers take, per
+business date, the rows of the newest batch. A payment line arriving after its
+order therefore still counts, the final report equals the batch backfill over
+the same rows, and no file is ever deleted.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.functions.dates import parse_business_date
 from orderlake.plans import reports as R
 from orderlake.schemas import lake_schema
-from orderlake.streaming.common import read_lake_stream, start_batches
+from orderlake.sources.lake import append_lake, read_lake
+from orderlake.streaming.common import read_lake_stream, start_batches, unwritten_rows
 
 ORDER_COLUMNS = lake_schema("shop_orders").fieldNames()
 DETAIL_COLUMNS = lake_schema("order_detail").fieldNames()
@@ -36,24 +40,22 @@ def tagged_stream(spark: SparkSession, landing_root: str, max_files_per_trigger:
     return o.unionByName(d)
 
 
-def _append_batch_rows(batch: DataFrame, batch_id: int, state_root: str) -> tuple[str, str]:
-    """Write this batch's orders and lines to their own batch folders (replay-safe)."""
-    orders_path = f"{state_root}/orders"
-    details_path = f"{state_root}/details"
-    batch.where(F.col("kind") == "order").select("o.*").write.mode("overwrite").parquet(
-        f"{orders_path}/batch={batch_id}")
-    batch.where(F.col("kind") == "detail").select("d.*").write.mode("overwrite").parquet(
-        f"{details_path}/batch={batch_id}")
-    return orders_path, details_path
+def _append_batch_rows(spark: SparkSession, batch: DataFrame, state_root: str) -> None:
+    """Add this batch's orders and lines to the accumulated copies (replay-safe, append-only)."""
+    for kind, table, field in (("order", "shop_orders", "o"), ("detail", "order_detail", "d")):
+        rows = batch.where(F.col("kind") == kind).select(f"{field}.*")
+        new = unwritten_rows(spark, rows, state_root, table)
+        if new.limit(1).count() > 0:
+            append_lake(new, state_root, table)
 
 
 def update_report(spark: SparkSession, batch: DataFrame, batch_id: int, state_root: str, report_path: str,
                   product: DataFrame, inventory: DataFrame) -> None:
     batch = batch.persist()
     try:
-        orders_path, details_path = _append_batch_rows(batch, batch_id, state_root)
-        orders = spark.read.schema(lake_schema("shop_orders")).parquet(orders_path).select(*ORDER_COLUMNS)
-        details = spark.read.schema(lake_schema("order_detail")).parquet(details_path).select(*DETAIL_COLUMNS)
+        _append_batch_rows(spark, batch, state_root)
+        orders = read_lake(spark, state_root, "shop_orders").select(*ORDER_COLUMNS)
+        details = read_lake(spark, state_root, "order_detail").select(*DETAIL_COLUMNS)
         new_orders = batch.where(F.col("kind") == "order").select("o.*")
         new_lines = batch.where(F.col("kind") == "detail").select(F.col("d.order_id").alias("order_id"))
         touched_orders = orders.join(new_lines.distinct(), orders["id"] == new_lines["order_id"], "left_semi")
@@ -66,8 +68,8 @@ def update_report(spark: SparkSession, batch: DataFrame, batch_id: int, state_ro
             return
         dated = orders.where(parse_business_date("created_at").isin(affected))
         report = R.revenue_by_business_date(dated, details, product, inventory)
-        (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("business_date").parquet(report_path))
+        (report.withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("append").partitionBy("business_date").parquet(report_path))
     finally:
         batch.unpersist()
 
@@ -82,6 +84,11 @@ def start_revenue(spark: SparkSession, landing_root: str, product: DataFrame, in
 
 
 def read_report(spark: SparkSession, report_path: str) -> DataFrame:
-    """The streamed report in the backfill's columns."""
-    df = spark.read.parquet(report_path)
-    return df.select("business_date", "product_id", "Make", "Model", "Category", "Sales", "Revenue", "LeftOver")
+    """The streamed report in the backfill's columns: per business date, the newest batch's rows."""
+    log = spark.read.parquet(report_path)
+    # One row per business date.
+    newest = log.groupBy("business_date").agg(F.max("batch").alias("newest"))
+    current = log.join(F.broadcast(newest), "business_date").where(F.col("batch") == F.col("newest"))
+    # A replayed batch may have appended its rows twice; report rows are unique per group.
+    return current.select("business_date", "product_id", "Make", "Model", "Category", "Sales", "Revenue",
+                          "LeftOver").distinct()
