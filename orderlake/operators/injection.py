@@ -84,8 +84,9 @@ def inject_nulls(df: DataFrame, table_name: str, columns: tuple[str, str], n: in
                  seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
     """(dirtied table, changes): one of two columns set to NULL in at most ``n`` rows."""
     changes = choose_null_rows(df, table_name, columns, n, seed)
-    # At most n rows: a bounded broadcast.
-    marks = F.broadcast(changes.select("_row", F.col("column_name").alias("_blank")))
+    # At most n rows: a bounded broadcast. Identical rows share a hash (and so a column);
+    # one mark per hash keeps the join from duplicating them.
+    marks = F.broadcast(changes.select("_row", F.col("column_name").alias("_blank")).dropDuplicates(["_row"]))
     hashed = df.withColumn("_row", row_hash(df, seed, f"nulls:{table_name}"))
     joined = hashed.join(marks, "_row", "left")
     dirty = joined.select(*[

@@ -58,6 +58,7 @@ SQL_FILES = {
     "constraint_violations": "operators/constraint_violations.sql",
     "lake_partition_summary": "operators/lake_partition_summary.sql",
     "profile_diff": "plans/profile_diff.sql",
+    "report_validation": "plans/report_validation.sql",
 }
 
 
