@@ -124,8 +124,18 @@ def corrected_groups(orders: DataFrame, details: DataFrame, product: DataFrame,
     """
     orders = orders.select("id", "product_id", "quantity", "created_at")
     if run_date is not None:
-        orders = on_business_date(orders, run_date)
-    kept = clean_orders(orders)
+        # Membership in the date's spellings already proves the date: no parsing needed.
+        kept = (on_business_date(orders, run_date)
+                .where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
+                .withColumn("business_date", F.lit(to_date_value(run_date))))
+    else:
+        kept = clean_orders(orders)
+    if run_date is not None:
+        # Only the payment lines of the day's orders matter: a semi-join before the
+        # aggregation keeps the rest of the history out of the shuffle (and lets Spark
+        # prune the scan with a runtime filter built from the day's order ids).
+        day_ids = kept.select(F.col("id").alias("_day_id"))
+        details = details.join(day_ids, details["order_id"] == day_ids["_day_id"], "left_semi")
     amounts = order_amounts(details)
     facts = (kept.join(amounts, kept["id"] == amounts["order_id"], "inner")
              .groupBy("business_date", "product_id")
