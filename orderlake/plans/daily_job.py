@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import to_date_value
@@ -27,6 +27,8 @@ from orderlake.sources.lake import Lake
 from orderlake.sources.rejects import append_rejects, replace_run_snapshot
 
 REPORT_TABLE = "reports.daily_gross_revenue"
+# NULL counts of the report inputs observed during the last run in this process.
+last_null_counts: dict[str, int] = {}
 
 
 def compat_order_errors(orders: DataFrame, details: DataFrame) -> DataFrame:
@@ -50,17 +52,25 @@ def run_daily_report(spark: SparkSession, lake_root: str, run_date: str | _dt.da
     lake = Lake(spark, lake_root)
     orders, details, product, inventory = lake.shop_orders, lake.order_detail, lake.product, lake.inventory
     report = R.daily_report(orders, details, product, inventory, day, profile)
+    # NULLs in the order inputs are counted while the rejects are written, a pass that reads
+    # every order row anyway; observing the report's input instead would stop its day filter
+    # from reaching the Parquet scan.
+    observation = Observation("report_inputs")
+    observed = orders.observe(observation, *[F.count_if(F.col(c).isNull()).alias(f"orders_null_{c}")
+                                             for c in ("product_id", "quantity", "created_at")])
     if database:
         ensure_database(spark, database)
     mode = "append" if profile == R.COMPAT else "replace"
     publish_partition(spark, report, table, day, mode, table_location)
     errors = errors_root.rstrip("/")
     if profile == R.COMPAT:
-        append_rejects(compat_order_errors(orders, details), f"{errors}/order_error")
+        append_rejects(compat_order_errors(observed, details), f"{errors}/order_error")
     else:
-        replace_run_snapshot(order_rejects(orders), f"{errors}/order_rejects", day)
+        replace_run_snapshot(order_rejects(observed), f"{errors}/order_rejects", day)
         replace_run_snapshot(detail_rejects(details), f"{errors}/detail_rejects", day)
     y, m, d = f"{day.year:04d}", f"{day.month:02d}", f"{day.day:02d}"
+    last_null_counts.clear()
+    last_null_counts.update(observation.get)
     return spark.table(table).where((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
 
 
@@ -79,7 +89,7 @@ def main(argv: list[str] | None = None) -> None:
     to_date_value(args.exe_date)  # a missing or invalid date fails before the session starts
     spark = build_session("orderlake-daily-report")
     rows = run_daily_report(spark, args.lake, args.exe_date, args.errors, args.profile, args.table)
-    print(f"published {rows.count()} rows for {args.exe_date}")
+    print(f"published {rows.count()} rows for {args.exe_date}; input NULLs: {last_null_counts}")
 
 
 if __name__ == "__main__":
