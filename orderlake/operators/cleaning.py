@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import date_spellings, parse_business_date, to_date_value
+from orderlake.functions.dates import date_spellings, parse_business_date
 
 ORDER_REASONS = ("missing_product_id", "missing_quantity", "missing_created_at", "bad_created_at")
 DETAIL_REASONS = ("missing_user_id", "missing_total")

@@ -14,7 +14,6 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, IntegerType, StringType, StructField, StructType)
 
 from orderlake.functions.stamps import date_parts

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlake.functions.currency import compat_amount, usd_amount
 from orderlake.functions.dates import parse_business_date
@@ -148,12 +147,3 @@ def approx_top_products(spark: SparkSession, lake_root: str) -> DataFrame:
 def approx_column_profile(spark: SparkSession, lake_root: str) -> DataFrame:
     """NULLs, distinct estimate and range of every column of the order and payment tables."""
     return approx.approx_column_profile(_tables(spark, lake_root, ("shop_orders", "order_detail")))
-
-
-def reject_counts(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Order rows per corrected reject reason over the whole table ('ok' for kept rows)."""
-    from orderlake.operators.cleaning import order_reject_reason
-
-    orders = Lake(spark, lake_root).shop_orders
-    return orders.groupBy(F.coalesce(order_reject_reason(), F.lit("ok")).alias("reason")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlake.operators import joins
 from orderlake.operators.cleaning import (detail_rejects, drop_incomplete, filter_incomplete,
                                           on_business_date, order_rejects)
 from orderlake.plans import reports as R
+from orderlake.plans.daily_job import compat_order_errors
 from orderlake.sources.lake import Lake
 
 SALE_DAY = R.SALE_DAY
@@ -81,13 +81,9 @@ def report_validation(spark: SparkSession, lake_root: str, run_date: str = SALE_
 
 
 def order_quarantine(spark: SparkSession, lake_root: str) -> DataFrame:
-    """The historical error dataset: incomplete orders with the payment lines keyed by product."""
+    """The historical error dataset: incomplete orders with the payment lines keyed by their product id."""
     lake = Lake(spark, lake_root)
-    rejects = filter_incomplete(lake.shop_orders.select("product_id", "quantity", "created_at"))
-    joined = joins.attach_details(rejects, lake.order_detail, "product_id", "left",
-                                  columns=("order_id", "user_id", "total", "payment", "unit"))
-    return joined.select("product_id", "quantity", "created_at",
-                         *[F.col("d_" + c).alias(c) for c in ("order_id", "user_id", "total", "payment", "unit")])
+    return compat_order_errors(lake.shop_orders, lake.order_detail)
 
 
 def order_quarantine_corrected(spark: SparkSession, lake_root: str) -> DataFrame:
