@@ -59,6 +59,7 @@ SQL_FILES = {
     "lake_partition_summary": "operators/lake_partition_summary.sql",
     "profile_diff": "plans/profile_diff.sql",
     "report_validation": "plans/report_validation.sql",
+    "lake_inspection": "sources/lake_inspection.sql",
 }
 
 
