@@ -5,13 +5,9 @@ address and postcode (address trimmed, lower-case, runs of spaces collapsed);
 NULL or empty values never link, and the guest account links to nothing.
 Groups are the connected components of these links, of any path length.
 
-Components are found by min-label propagation on the bipartite graph of
-accounts and link keys: each round, a key takes the smallest label of its
-accounts and each account the smallest label of its keys. Every step is a
-grouped ``min`` (combined map-side, so a key shared by many accounts costs one
-partial value per task). Rounds repeat until no label changes; each round's
-labels are checkpointed to the shared checkpoint folder, which cuts the
-lineage and lets a lost executor be recovered from the last round.
+Accounts that share a key are linked to the key's smallest account, so a key
+shared by very many accounts costs one link each, and the linked accounts are
+grouped by :mod:`orderlake.operators.components`.
 """
 
 from __future__ import annotations
@@ -20,13 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import address_key, email_key
-from orderlake.session import ensure_checkpoint_dir
+from orderlake.operators.components import connected_components
 
 GUEST_ACCOUNT = 1
-# A safety stop: a graph this deep is not a set of shop accounts; fail loudly rather than return
-# unconverged groups.
-MAX_ROUNDS = 200
-
 
 def link_keys(users: DataFrame, addresses: DataFrame, guest: int = GUEST_ACCOUNT) -> DataFrame:
     """(key, account id) memberships: one per distinct email key and address key of an account."""
@@ -42,23 +34,12 @@ def link_keys(users: DataFrame, addresses: DataFrame, guest: int = GUEST_ACCOUNT
 
 def connected_accounts(users: DataFrame, addresses: DataFrame, guest: int = GUEST_ACCOUNT) -> DataFrame:
     """One row per account: user_id, group_id (smallest id in its group), group_size."""
-    spark = users.sparkSession
-    ensure_checkpoint_dir(spark)
-    members = link_keys(users, addresses, guest).checkpoint()
-    labels = users.select(F.col("id").alias("account")).distinct().withColumn("label", F.col("account"))
-    labels = labels.checkpoint()
-    for _ in range(MAX_ROUNDS):
-        key_label = members.join(labels, "account").groupBy("key").agg(F.min("label").alias("key_label"))
-        proposed = members.join(key_label, "key").groupBy("account").agg(F.min("key_label").alias("proposed"))
-        updated = (labels.join(proposed, "account", "left")
-                   .select("account", "label",
-                           F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("new")))
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("new") != F.col("label")).limit(1).count()
-        labels = updated.select("account", F.col("new").alias("label"))
-        if changed == 0:
-            sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-            return labels.join(sizes, "label").select(
-                F.col("account").cast("bigint").alias("user_id"), F.col("label").cast("bigint").alias("group_id"),
-                F.col("group_size").cast("bigint").alias("group_size"))
-    raise RuntimeError(f"account groups did not converge in {MAX_ROUNDS} rounds")
+    members = link_keys(users, addresses, guest)
+    firsts = members.groupBy("key").agg(F.min("account").alias("first"))
+    groups = connected_components(members.join(firsts, "key").select("account", "first"))
+    labels = (users.select(F.col("id").alias("node")).distinct().join(groups, "node", "left")
+              .select("node", F.coalesce("component", "node").alias("label")))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "label").select(
+        F.col("node").cast("bigint").alias("user_id"), F.col("label").cast("bigint").alias("group_id"),
+        F.col("group_size").cast("bigint").alias("group_size"))

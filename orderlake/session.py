@@ -8,9 +8,10 @@ lost executor never takes written data with it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for the pipeline at any scale: adaptive execution re-plans
 # joins from runtime sizes (size-checked broadcasts, skew splitting, partition
@@ -37,15 +38,19 @@ def build_session(app_name: str = "orderlake", master: str | None = None,
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for this session's intermediate data.
+    """The shared folder for this session's intermediate data, from ``spark.checkpoint.dir``.
 
-    Taken from ``spark.checkpoint.dir``; when a session leaves it unset (as a
-    local test may), the catalog's warehouse folder is used instead, which is
-    shared storage by definition.
+    A session on one machine may leave it unset; it then gets a new temporary
+    folder. On a cluster an unset folder is an error, since executors could not
+    see each other's files in a machine-local one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir") + "/_orderlake_work"
+        master = spark.conf.get("spark.master", "")
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="orderlake-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -63,3 +68,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the work root for one run."""
     return f"{work_root(spark)}/orderlake-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet to the shared work folder and read back.
+
+    Cuts the lineage: what follows reads the files, so neither a second use nor
+    a lost executor computes ``df`` again.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
