@@ -10,9 +10,9 @@ log10 probabilities of smoothed counts:
 
 Counts cover every training document and grow with the corpus, so no task holds
 the whole automaton. Documents are dealt into blocks of bounded size. Each block
-sends the n-grams it holds, as arrays of hashes with their counts, to tasks that
-each add up one range of hashes and return the totals to the blocks that asked.
-With them a block has every state and arc that its documents can reach, and all
+sends the n-grams it holds, as sorted arrays of hashes with their counts, to
+tasks that each add up one range of hashes and answer with what the other blocks
+have of each. With that a block has every state and arc that its documents can reach, and all
 its documents are traversed from left to right in array steps. A word or pair
 that fills a third of the corpus is one number per block.
 
@@ -31,22 +31,20 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end token among the words' hashes
+END = np.array(0x2545F4914F6CDD1D, np.uint64)  # stands for the end token among the words' hashes
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 BLOCK_BYTES = 16_000_000
 COUNTED = "part bigint, block bigint, grams binary, counts binary"
+ANSWERED = "part bigint, block bigint, others binary"
 
 
 def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """The texts' words as hashes, each text closed by ``END``, and where each text starts."""
-    words = [(t or b"").lower().split() for t in texts]
-    lengths = np.fromiter((len(w) + 1 for w in words), np.int64, len(words))
-    ends = np.cumsum(lengths)
-    hashes = np.full(int(lengths.sum()), END)
-    inner = np.ones(len(hashes), bool)
-    inner[ends - 1] = False
-    hashes[inner] = np.fromiter((xxhash.xxh3_64_intdigest(w) for ws in words for w in ws), np.uint64, int(inner.sum()))
-    return hashes, ends - lengths
+    held = []
+    for text in texts:
+        held += [np.fromiter(map(xxhash.xxh3_64_intdigest, (text or b"").lower().split()), np.uint64), END[None]]
+    lengths = np.fromiter(map(len, held), np.int64, len(held)).reshape(-1, 2).sum(axis=1)
+    return np.concatenate([*held, END[None][:0]]), np.cumsum(lengths) - lengths
 
 
 def pair_hashes(hashes: np.ndarray) -> np.ndarray:
@@ -62,20 +60,26 @@ def _ranges(grams: np.ndarray, parts: int) -> np.ndarray:
 
 
 def _packed(block: int, grams: np.ndarray, counts: np.ndarray, parts: int) -> pa.Table:
-    """Sorted grams and their counts as one row per range of hashes."""
+    """Sorted grams and their counts as one row per range of hashes.
+
+    Grams are laid out byte by byte, all first bytes together and so on: the
+    high bytes of sorted hashes hardly change, and the shuffle compresses them.
+    """
     bounds = _ranges(grams, parts)
-    held = [i for i in range(parts) if bounds[i] < bounds[i + 1]]
-    cut = lambda a: [a[bounds[i]:bounds[i + 1]].tobytes() for i in held]
-    return pa.table({"part": pa.array(held, pa.int64()), "block": pa.array([block] * len(held), pa.int64()),
-                     "grams": pa.array(cut(grams), pa.binary()),
-                     "counts": pa.array(cut(counts.astype(np.uint32)), pa.binary())})
+    held = [(i, slice(bounds[i], bounds[i + 1])) for i in range(parts) if bounds[i] < bounds[i + 1]]
+    return pa.table({"part": pa.array([i for i, _ in held], pa.int64()),
+                     "block": pa.array([block] * len(held), pa.int64()),
+                     "grams": pa.array([grams[own].view(np.uint8).reshape(-1, 8).T.tobytes() for _, own in held],
+                                       pa.binary()),
+                     "counts": pa.array([counts[own].astype(np.uint32).tobytes() for _, own in held], pa.binary())})
 
 
 def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All grams and counts of packed rows, and how many each row has."""
-    grams, counts = (table.column(c).to_pylist() for c in ("grams", "counts"))
-    return (np.frombuffer(b"".join(grams), np.uint64), np.frombuffer(b"".join(counts), np.uint32),
-            np.array([len(g) // 8 for g in grams], np.int64))
+    """All grams and counts of packed rows, and where each row's end."""
+    grams = [np.ascontiguousarray(np.frombuffer(g, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+             for g in table.column("grams").to_pylist()]
+    return (np.concatenate(grams), np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32),
+            np.cumsum([len(g) for g in grams]))
 
 
 def _added_up(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,23 +137,18 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
         return _packed(table.column("block")[0].as_py(), grams, counts, blocks)
 
     def total(table: pa.Table) -> pa.Table:
-        """Totals for each block, of the grams that other blocks hold too."""
-        grams, counts, lengths = _unpacked(table)
+        """For each block's grams, in its order, how often other blocks have them."""
+        grams, counts, ends = _unpacked(table)
         _, totals, places = _added_up(grams, counts)
-        totals = totals[places].astype(np.uint32)
-        answers = []
-        for block, end, length in zip(table.column("block").to_pylist(), np.cumsum(lengths), lengths):
-            own = slice(end - length, end)
-            news = totals[own] != counts[own]
-            answers.append((0, block, grams[own][news].tobytes(), totals[own][news].tobytes()))
-        return pa.table(dict(zip(("part", "block", "grams", "counts"), map(list, zip(*answers)))))
+        others = np.split((totals[places] - counts).astype(np.uint32), ends[:-1])
+        return pa.table({"part": table.column("part"), "block": table.column("block"),
+                         "others": pa.array([o.tobytes() for o in others], pa.binary())})
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         starts, follows, grams, trained = grams_of(table)
-        states, totals, places = _added_up(grams, trained)
-        known, known_totals, _ = _unpacked(answers)
-        totals[np.searchsorted(states, known)] = known_totals
-        counts = totals[places]
+        _, totals, places = _added_up(grams, trained)
+        others = b"".join(answers.sort_by("part").column("others").to_pylist())
+        counts = (totals + np.frombuffer(others, np.uint32))[places]
         word, pair = counts[:len(follows)], np.zeros(len(follows))
         pair[follows] = counts[len(follows):]
         root = np.where(word > 0, word - discount, max(discount * v, 1e-9)) / max(n, 1)
@@ -162,7 +161,7 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
                          "train_tokens": np.full(len(starts), n), "base_score": added(base), "score": added(arcs)})
 
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
-    answers = dealt.groupBy("block").applyInArrow(count, COUNTED).groupBy("part").applyInArrow(total, COUNTED)
+    answers = dealt.groupBy("block").applyInArrow(count, COUNTED).groupBy("part").applyInArrow(total, ANSWERED)
     schema = (f"id {rows.schema['id'].dataType.simpleString()}, trained boolean, n_tokens bigint, n_known bigint, "
               "train_tokens bigint, base_score double, score double")
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
