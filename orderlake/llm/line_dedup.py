@@ -39,8 +39,9 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                    .select("id", "version", "position", key.alias("key")).where(F.char_length("key") >= min_chars)
                    .select("id", "version", "position", F.xxhash64("key").alias("h1"), F.hash("key").alias("h2")),
                    "lines")
-    shared = (lines.groupBy("h1", "h2").agg(F.min("id").alias("keeper"), F.count_distinct("id").alias("holders"))
-              .where(F.col("holders") >= min_docs))
+    # Stored, so that the join below deals both sides anew and can split a line that very many documents hold.
+    shared = stored(lines.groupBy("h1", "h2").agg(F.min("id").alias("keeper"), F.count_distinct("id").alias("holders"))
+                    .where(F.col("holders") >= min_docs), "lines")
     dropped = (lines.join(shared, ["h1", "h2"]).where(F.col("id") != F.col("keeper"))
                .groupBy("id", "version").agg(F.array_sort(F.collect_set("position")).alias("dropped")))
     # The lines between dropped positions -1, d1, d2, ..., n are slices, so a long text takes linear time.
