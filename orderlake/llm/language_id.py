@@ -87,8 +87,8 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per
         clusters: int = 4, slack: float = 0.5, seed: int = 7) -> CentroidModel:
     """Fit on a sample of the rows that have a language and a text.
 
-    ``slack`` times the least cosine seen in a centroid's training texts is the
-    least that a prediction accepts.
+    ``slack`` times the least cosine of a language's training texts to their own
+    centroids is the least that a prediction of it accepts.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("lang").isNotNull() & (F.char_length("text") > 0))
@@ -108,7 +108,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per
         found, lowest = _clusters(vectors[langs == lang], clusters)
         names += [lang] * len(found)
         centroids.append(found)
-        least.append(lowest * slack)
+        least.append(np.full(len(found), lowest.min() * slack))
     return CentroidModel(names, np.concatenate(centroids), np.concatenate(least), weights)
 
 
