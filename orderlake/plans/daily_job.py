@@ -26,7 +26,8 @@ from orderlake.sources.catalog import check_name, ensure_database, publish_parti
 from orderlake.sources.lake import Lake
 from orderlake.sources.rejects import append_rejects, replace_run_snapshot
 
-REPORT_TABLE = "reports.daily_gross_revenue"
+# The profiles' reports differ in columns and types, so each has a table of its own.
+REPORT_TABLES = {R.COMPAT: "reports.daily_gross_revenue", R.CORRECTED: "reports.daily_gross_revenue_corrected"}
 # NULL counts of the report inputs observed during the last run in this process.
 last_null_counts: dict[str, int] = {}
 
@@ -41,12 +42,13 @@ def compat_order_errors(orders: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def run_daily_report(spark: SparkSession, lake_root: str, run_date: str | _dt.date, errors_root: str,
-                     profile: str = R.CORRECTED, table: str = REPORT_TABLE,
+                     profile: str = R.CORRECTED, table: str | None = None,
                      table_location: str | None = None) -> DataFrame:
     """Publish one day's report and its rejects; returns the published partition."""
     day = to_date_value(run_date)
     if profile not in R.PROFILES:
         raise ValueError(f"profile must be one of {R.PROFILES}")
+    table = table or REPORT_TABLES[profile]
     database, _, name = table.rpartition(".")
     check_name(name)
     lake = Lake(spark, lake_root)
@@ -84,7 +86,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--lake", required=True, help="lake root folder")
     parser.add_argument("--errors", required=True, help="root folder of the error datasets")
     parser.add_argument("--profile", default=R.CORRECTED, choices=R.PROFILES)
-    parser.add_argument("--table", default=REPORT_TABLE)
+    parser.add_argument("--table", help="catalog table; by default one for each profile")
     args = parser.parse_args(argv)
     to_date_value(args.exe_date)  # a missing or invalid date fails before the session starts
     spark = build_session("orderlake-daily-report")

@@ -51,6 +51,9 @@ DATABASE_NAMES = {
     "user_details": "user_details",
 }
 
+# Columns that the shop database and its exports name differently.
+SOURCE_NAMES = {("product", "model_year"): "Year"}
+
 # Declared maximum text lengths (characters) of the source DDL, per lake table.
 TEXT_LIMITS: dict[str, dict[str, int]] = {
     "inventory": {},

@@ -127,6 +127,8 @@ def publish_partition(spark: SparkSession, rows: DataFrame, table: str, run_date
     ``mode='append'`` adds to the partition; ``mode='replace'`` replaces it,
     even with no rows. Columns bind by name; the table is created on first
     publish, partitioned by year, month, day (optionally at ``location``).
+    Rows whose columns or types differ from the table's are refused, so that
+    nothing is dropped or rounded on the way.
     """
     if mode not in ("append", "replace"):
         raise ValueError("mode must be 'append' or 'replace'")
@@ -140,11 +142,12 @@ def publish_partition(spark: SparkSession, rows: DataFrame, table: str, run_date
         clause = f" LOCATION {_string_literal(location)}" if location else ""
         spark.sql(f"CREATE TABLE IF NOT EXISTS {target} ({cols}, {parts}) USING parquet "
                   f"PARTITIONED BY ({', '.join(LOAD_DATE_COLUMNS)}){clause}")
-    table_data_columns = [f.name for f in spark.table(table).schema.fields
-                          if f.name not in LOAD_DATE_COLUMNS]
-    missing = [c for c in table_data_columns if c not in rows.columns]
-    if missing:
-        raise ValueError(f"rows lack the table's columns {missing}")
+    held, given = ({f.name: f.dataType.simpleString() for f in schema.fields if f.name not in LOAD_DATE_COLUMNS}
+                   for schema in (spark.table(table).schema, rows.schema))
+    if held != given:
+        differing = sorted(set(held.items()) ^ set(given.items()))
+        raise ValueError(f"rows do not fit table {table}; differing columns: {differing}")
+    table_data_columns = list(held)
     view = f"_publish_{uuid.uuid4().hex}"
     rows.select(*table_data_columns).createOrReplaceTempView(view)
     verb = "INSERT OVERWRITE TABLE" if mode == "replace" else "INSERT INTO"

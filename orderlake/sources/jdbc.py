@@ -34,14 +34,17 @@ class JdbcSource:
         return cls(url, props)
 
 
-def _quoted_table(table: str) -> str:
-    # 'user' is a reserved word in several databases; quote every name.
-    return f'"{check_name(table)}"' if table.lower() == "user" else check_name(table)
+def quoted_table(url: str, table: str) -> str:
+    """The table's name for the database at ``url``; ``user``, a reserved word in several, is quoted its way."""
+    if check_name(table).lower() != "user":
+        return table
+    quote = "`" if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+    return f"{quote}{table}{quote}"
 
 
 def source_max_id(spark: SparkSession, conn: JdbcSource, table: str, key: str = "id") -> int | None:
     """The source table's largest key, read with a one-row query."""
-    query = f"(SELECT MAX({check_name(key)}) AS mx FROM {_quoted_table(table)}) t"
+    query = f"(SELECT MAX({check_name(key)}) AS mx FROM {quoted_table(conn.url, table)}) t"
     row = spark.read.jdbc(conn.url, query, properties=conn.properties).first()
     return None if row is None or row[0] is None else int(row[0])
 
@@ -56,10 +59,10 @@ def read_jdbc(spark: SparkSession, conn: JdbcSource, table: str, key: str = "id"
     upper = source_max_id(spark, conn, table, key)
     props = {**conn.properties, "fetchsize": str(fetch_size)}
     if upper is None or (after is not None and upper <= after):
-        empty = spark.read.jdbc(conn.url, _quoted_table(table), properties=props)
+        empty = spark.read.jdbc(conn.url, quoted_table(conn.url, table), properties=props)
         return empty.where(F.lit(False))
     lower = 0 if after is None else after
-    df = spark.read.jdbc(conn.url, _quoted_table(table), column=key, lowerBound=lower + 1,
+    df = spark.read.jdbc(conn.url, quoted_table(conn.url, table), column=key, lowerBound=lower + 1,
                          upperBound=upper + 1, numPartitions=max(1, num_partitions), properties=props)
     df = df.where(F.col(key) <= F.lit(upper))
     if after is not None:
@@ -78,4 +81,4 @@ def write_jdbc(df: DataFrame, conn: JdbcSource, table: str, batch_size: int = 10
     for src, dst in (rename or {}).items():
         out = out.withColumnRenamed(src, dst)
     props = {**conn.properties, "batchsize": str(batch_size)}
-    out.write.jdbc(conn.url, _quoted_table(table), mode="append", properties=props)
+    out.write.jdbc(conn.url, quoted_table(conn.url, table), mode="append", properties=props)
