@@ -32,14 +32,17 @@ MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|Господин"
 NAME = r"\p{Lu}\p{L}{1,30}"
 TITLE = rf"\b(?:{FEMALE_TITLES}|{MALE_TITLES})\.? "
 PATTERNS = {
-    "email": r"[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63})+",
+    "email": r"[\w.+-]{1,254}+@[\w-]{1,63}(?:\.[\w-]{1,63})+",
     "ip": r"\b\d{1,3}(?:\.\d{1,3}){3}\b",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\b\d{3}[ .-])\d{3}[ .-]\d{4}\b",
     "card": r"\b\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}\b",
-    "credential": r"\bAKIA[0-9A-Z]{16}\b|(?<=\b(?:password|token|secret|api_key) ?[=:] ?\"?)[\w-]{8,200}",
-    "name": rf"(?<={TITLE}){NAME}|(?<={TITLE}{NAME} ){NAME}",
+    "credential": r"\bAKIA[0-9A-Z]{16}\b"
+                  r"|(?<=[=:\"]|[=:] )(?=[\w-]{8})(?<=\b(?:password|token|secret|api_key) ?[=:] ?\"?)[\w-]{8,200}",
+    "name": rf"(?<= )(?=\p{{Lu}})(?:(?<={TITLE}){NAME}|(?<={TITLE}{NAME} ){NAME})",
 }
-ANY = "|".join(PATTERNS.values())
+# No entity starts inside a word, except a phone number at its plus sign or parenthesis. Cheap tests come first.
+ANY = rf"(?<!\w)(?:{'|'.join(PATTERNS.values())})|(?=[+(]){PATTERNS['phone']}"
+NEAR = 100  # characters before an entity that tell its type
 # What of an entity stays: a phone number's country code, a card's first digit, an access key's mark, a top-level domain.
 KEPT_HEAD = r"^(?:\+\d{1,3}[ .-]?(?=[(\d])|AKIA(?=[0-9A-Z]{16}$)|\d(?=[\d -]{12,}$))"
 KEPT_TAIL = r"(?<=@.{1,200})\.\p{L}+$"
@@ -58,12 +61,17 @@ def _kind(entity: Column, before: Column, after: Column) -> Column:
                      named).otherwise("credential")
 
 
-def _entities(text: Column) -> Column:
-    """Every entity in order, with its type and what is written before it."""
-    found, around = F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), F.split(text, ANY)
-    return F.transform(found, lambda entity, i: F.struct(
-        i.alias("position"), entity.alias("entity"),
-        _kind(entity, F.get(around, i), F.get(around, i + 1)).alias("kind")))
+def _mentions(rows: DataFrame, text: Column) -> DataFrame:
+    """One row per entity of a text: ``h1``, ``h2``, ``position``, ``entity`` and ``kind``."""
+    # Steps of their own: most texts have no entity and are searched once; inside the transform below, each
+    # entity would search the whole text again.
+    parts = (rows.select("h1", "h2", text.alias("text"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("entities"))
+             .select("h1", "h2", "entities", F.when(F.size("entities") > 0, F.split("text", ANY)).alias("around")))
+    found = F.transform("entities", lambda entity, i: F.struct(
+        i.alias("position"), entity.alias("entity"), F.substring(F.get("around", i), -NEAR, NEAR).alias("before"),
+        F.substring(F.get("around", i + 1), 1, 2).alias("after")))
+    return parts.select("h1", "h2", F.explode(found).alias("m")).select(
+        "h1", "h2", "m.position", "m.entity", _kind(F.col("m.entity"), F.col("m.before"), F.col("m.after")).alias("kind"))
 
 
 def _byte(digest: Column, i: Column | int) -> Column:
@@ -137,7 +145,7 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
     """One row per row of ``docs``: ``doc`` (the input row as a struct), ``safe`` (its new text), ``n_replaced``."""
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(text_col).alias("h1"), F.hash(text_col).alias("h2"))
     text = F.col("doc").getField(text_col)
-    mentions = rows.select("h1", "h2", F.explode(_entities(text)).alias("m")).select("h1", "h2", "m.*")
+    mentions = _mentions(rows, text)
     head, tail = (F.regexp_extract("entity", pattern, 0) for pattern in (KEPT_HEAD, KEPT_TAIL))
     mentions = mentions.select("*", head.alias("head"), tail.alias("tail")).withColumn(
         "body", F.substring("entity", F.length("head") + 1, F.length("entity") - F.length("head") - F.length("tail")))
