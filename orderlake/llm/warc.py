@@ -26,11 +26,15 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.session import stored
+
 # Little-endian magic numbers of skippable frames: the dictionary's, and an empty one that is plain ASCII.
 DICTIONARY_MAGIC = b"\x5d\x2a\x4d\x18"
 EMPTY_FRAME = "\x5e\x2a\x4d\x18\x00\x00\x00\x00"
 DICTIONARY_BYTES = 64 * 1024
 SAMPLE_BYTES = 8 * 1024
+# Lengths of the stretches that training chooses among and compares; given, it need not try out several.
+SEGMENT_BYTES, MATCH_BYTES = 1024, 8
 FILE_BYTES = 32_000_000
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 RECORD = ("record_id string, record_type string, target_uri string, refers_to string, payload_digest string, "
@@ -56,7 +60,7 @@ def _dictionary(records: list[bytes]) -> bytes:
     """A dictionary from evenly spread stretches of every record; empty if the records are too few to train on."""
     samples = [r[i:i + SAMPLE_BYTES] for r in records for i in range(0, len(r), max(SAMPLE_BYTES, len(r) // 4))]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=SEGMENT_BYTES, d=MATCH_BYTES).as_bytes()
     except zstandard.ZstdError:
         return b""
 
@@ -86,8 +90,10 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", uri_col:
                         F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")).alias("payload"))
     long_enough = F.octet_length("payload") >= min_revisit_bytes
     rows = rows.withColumn("content", F.when(long_enough, F.sha2("payload", 256)))
-    repeated = (rows.where(long_enough).groupBy("content").agg(F.max("order").alias("last"), F.count("*").alias("n"))
-                .where("n > 1").select("content", "last"))
+    # Stored, so that its size is known: if small enough to broadcast, the payloads need not be shuffled to meet it.
+    repeated = stored(rows.where(long_enough).groupBy("content")
+                      .agg(F.max("order").alias("last"), F.count("*").alias("n"))
+                      .where("n > 1").select("content", "last"), "repeated-pages")
     decided = rows.join(repeated, "content", "left").select(
         "id", "uri", "payload", F.when(F.col("order") != F.col("last"), F.col("last").cast("string")).alias("refers_to"))
     total = rows.agg(F.sum(F.octet_length("payload") + 500)).first()[0] or 0
