@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LEAF = 64
+LEAF = 256
 MARGIN = 1e-6  # what rounding may add to a distance; equal distances are never skipped
 
 
@@ -38,42 +38,62 @@ class VantagePointTree:
     def _build(self, rows: np.ndarray):
         if len(rows) <= LEAF:
             return rows
-        distances = self._distances(rows, self.units[rows[0]])
+        distances = _distances(self.units[rows], self.units[rows[:1]])[:, 0]
         radius = np.median(distances)
         inside = distances <= radius
         if inside.all():  # mostly equal vectors: no radius splits them
             return rows
         return rows[0], radius, self._build(rows[inside]), self._build(rows[~inside])
 
-    def _distances(self, rows: np.ndarray, unit: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.maximum(2 - 2 * (self.units[rows] @ unit), 0))
-
-    def search(self, unit: np.ndarray, k: int, relax: float) -> np.ndarray:
-        """Rows of at least the ``k`` nearest found, ties of the last one included."""
-        found, near, reach = [], np.empty(0), np.inf
-        stack = [(0.0, self.root)]
-        while stack:
-            bound, node = stack.pop()
-            if bound > relax * reach + MARGIN:
-                continue
-            if isinstance(node, tuple):
-                vantage, radius, inside, outside = node
-                distance = float(self._distances(np.array([vantage]), unit)[0])
-                halves = [(max(bound, distance - radius), inside), (max(bound, radius - distance), outside)]
-                stack += halves if distance > radius else halves[::-1]
-                continue
-            distances = self._distances(node, unit)
-            close = distances <= reach + MARGIN
-            found.append((node[close], distances[close]))
-            near = np.sort(np.concatenate([near, distances[close]]))[:k]
-            reach = near[k - 1] if len(near) == k else np.inf
-        rows, distances = (np.concatenate(x) for x in zip(*found))
-        return rows[distances <= reach + MARGIN]
-
-
-def _cosines(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """In double precision, summed alike for every row, so that equal vectors get equal scores."""
-    return (vectors * query).sum(axis=1) / (np.sqrt((vectors * vectors).sum(axis=1)) * np.sqrt((query * query).sum()))
+    def search(self, queries: np.ndarray, k: int, relax: float) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (query, row) with at least the ``k`` nearest rows found of each query, ties of the last one included.
+
+        All queries go through the tree together. The first pass leads each to the
+        leaf on its own side, which tells how near others must be; the second
+        searches every half that may hold nearer rows.
+        """
+        reach = np.full(len(queries), np.inf)
+        for own_side_only in (True, False):
+            near, found = np.full((len(queries), k), np.inf), []
+            stack = [(self.root, np.arange(len(queries)), np.zeros(len(queries)))]
+            while stack:
+                node, asked, bounds = stack.pop()
+                kept = bounds <= relax * reach[asked] + MARGIN
+                asked, bounds = asked[kept], bounds[kept]
+                if not len(asked):
+                    continue
+                if isinstance(node, tuple):
+                    vantage, radius, inside, outside = node
+                    beyond = _distances(queries[asked], self.units[[vantage]])[:, 0] - radius
+                    for half, gap in ((inside, beyond), (outside, -beyond)):
+                        sent = (gap <= 0) | (not own_side_only)
+                        stack.append((half, asked[sent], np.maximum(bounds, gap)[sent]))
+                    continue
+                distances = _distances(queries[asked], self.units[node])
+                close = distances <= reach[asked, None] + MARGIN
+                some = close.any(axis=1)
+                asked, distances, close = asked[some], distances[some], close[some]
+                near[asked] = np.partition(np.hstack([near[asked], distances]), k - 1, axis=1)[:, :k]
+                reach[asked] = np.minimum(reach[asked], near[asked, k - 1])
+                pairs, places = np.nonzero(close)
+                found.append((asked[pairs], node[places], distances[close]))
+        asked, rows, distances = (np.concatenate(x) for x in zip(*found))
+        kept = distances <= reach[asked] + MARGIN
+        return asked[kept], rows[kept]
+
+
+def _distances(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Of each of some unit vectors to each of others."""
+    return np.sqrt(np.maximum(2 - 2 * (some @ others.T), 0))
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _cosines(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Row by row, in double precision, summed alike for every row, so that equal vectors get equal scores."""
+    return (some * others).sum(axis=1) / (np.sqrt((some * some).sum(axis=1)) * np.sqrt((others * others).sum(axis=1)))
 
 
 def _first_of_equals(ids: np.ndarray, vectors: np.ndarray, keep: int) -> np.ndarray:
@@ -100,20 +120,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, relax: float = 1
                         F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"))
 
     def search(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        parts = [pd.DataFrame({"query_id": [], "id": [], "score": []}).astype(
-            {"query_id": "int64", "id": "int64", "score": "float64"})]
-        if len(shard) and len(block):
-            ids, held = shard["id"].to_numpy(), np.stack(shard["vector"].to_list())
-            rows = _first_of_equals(ids, held, k + 1)
-            ids, held = ids[rows], held[rows]
-            tree = VantagePointTree(held / np.linalg.norm(held, axis=1, keepdims=True))
-            for query, vector in zip(block["id"], block["vector"]):
-                found = tree.search(vector / np.linalg.norm(vector), k + 1, relax)
-                found = found[ids[found] != query]
-                scores = _cosines(held[found], vector)
-                best = np.lexsort((ids[found], -scores))[:k]
-                parts.append(pd.DataFrame({"query_id": query, "id": ids[found][best], "score": scores[best]}))
-        return pd.concat(parts)
+        if not len(shard) or not len(block):
+            return pd.DataFrame({"query_id": [], "id": [], "score": []}).astype(
+                {"query_id": "int64", "id": "int64", "score": "float64"})
+        ids, held = shard["id"].to_numpy(), np.stack(shard["vector"].to_list())
+        rows = _first_of_equals(ids, held, k + 1)
+        ids, held = ids[rows], held[rows]
+        wanted, vectors = block["id"].to_numpy(), np.stack(block["vector"].to_list())
+        asked, found = VantagePointTree(_unit(held)).search(_unit(vectors), k + 1, relax)
+        other = ids[found] != wanted[asked]
+        asked, found = asked[other], found[other]
+        pairs = pd.DataFrame({"query": asked, "query_id": wanted[asked], "id": ids[found],
+                              "score": _cosines(held[found], vectors[asked])})
+        pairs = pairs.sort_values(["score", "id"], ascending=[False, True])
+        return pairs[pairs.groupby("query").cumcount() < k][["query_id", "id", "score"]]
 
     found = dealt.groupBy("shard", "block").cogroup(sent.groupBy("shard", "block")).applyInPandas(
         search, "query_id bigint, id bigint, score double")
