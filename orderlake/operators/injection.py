@@ -13,7 +13,7 @@ four spellings; a few NULLs in two columns of each table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import is_iso_date
@@ -75,7 +75,9 @@ def choose_null_rows(df: DataFrame, table_name: str, columns: tuple[str, str], n
     top-``n`` by hash is planned as a bounded per-task heap, never a full sort.
     """
     hashed = df.withColumn("_row", row_hash(df, seed, f"nulls:{table_name}"))
-    chosen = hashed.orderBy("_row").limit(n)
+    # Equal rows share a hash and are blanked together, so those that would exceed n are left out together.
+    up_to_here = F.count(F.lit(1)).over(Window.orderBy("_row"))
+    chosen = hashed.orderBy("_row").limit(n + 1).withColumn("_place", up_to_here).where(F.col("_place") <= n)
     which = F.when(draw(2, seed, "null_column", "_row") == 0, F.lit(columns[0])).otherwise(F.lit(columns[1]))
     return chosen.select(F.lit(table_name).alias("table_name"), "id", which.alias("column_name"), "_row")
 

@@ -79,3 +79,12 @@ def test_identity_groups_match_brute_force(spark):
     for root in roots.values():
         sizes[root] = sizes.get(root, 0) + 1
     assert got == {i: (roots[i], sizes[roots[i]]) for i in range(1, 10)}
+
+
+def test_copies_of_a_row_count_towards_the_rows_to_blank(spark):
+    # Made-up orders, each stored three times.
+    orders = spark.range(10).selectExpr("id", "1 quantity", "'2023-04-10' created_at", "explode(array(1, 2, 3)) copy").drop("copy")
+    for n in (2, 5, 6):
+        dirty, changes = J.inject_nulls(orders, "shop_orders", ("quantity", "created_at"), n, seed=3)
+        blanked = dirty.where("quantity IS NULL OR created_at IS NULL").count()
+        assert blanked == changes.count() == n // 3 * 3 and dirty.count() == 30
