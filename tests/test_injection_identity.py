@@ -36,11 +36,10 @@ def test_date_formats_keep_the_date(spark, medium):
 def test_hot_date_and_nulls(spark, medium):
     orders = spark.read.parquet(f"{medium}/shop_orders.parquet")
     hot = J.skew_dates(orders, "2023-04-10", 0.5, seed=3)
-    moved = hot.join(orders.select("id", F.col("created_at").alias("before")), "id").where(
-        F.col("created_at") == "2023-04-10").select("id").distinct().count()
-    assert moved > 0
+    before, after = (df.where(F.col("created_at") == "2023-04-10").count() / df.count() for df in (orders, hot))
+    assert abs(after - (before + (1 - before) / 2)) < 0.02
     dirty, changes = J.inject_nulls(orders, "shop_orders", ("quantity", "created_at"), 20, seed=3)
-    assert changes.count() <= 20
+    assert 0 < changes.count() <= 20 and orders.exceptAll(dirty).count() > 0
     assert (dirty.where(F.col("quantity").isNull() | F.col("created_at").isNull()).count()
             <= orders.where(F.col("quantity").isNull() | F.col("created_at").isNull()).count() + 20)
 
