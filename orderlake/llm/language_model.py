@@ -2,12 +2,17 @@
 
 The model is a weighted backoff automaton. Every known word is a state; an arc
 leads from it for each word seen after it; a failure arc leads to the root,
-which has an arc for every known word and one for all unknown ones. Weights are
-log10 probabilities of smoothed counts:
+which has an arc for every known word and one that spells any word byte by byte.
+Weights are log10 probabilities of smoothed counts:
 
-    root:        p(w)   = (c(w) - d) / N, and d V / N for an unknown word
+    spelling:    s(w)   = the product of the shares of w's bytes and of a word's end
+    root:        p(w)   = (c(w) - d) / N + s(w) d V / N, without the first part for an unknown word
     word state:  p(w|h) = (c(h w) + k p(w)) / (c(h) + k), failing with k / (c(h) + k)
 
+The end token is spelt as the empty word. So the probabilities of all words that
+can be written add up to one in every state, and a word never seen is less
+likely than the same word seen.
+
 Counts cover every training document and grow with the corpus, so no task holds
 the whole automaton. Documents are dealt into blocks of bounded size. Each block
 sends the n-grams it holds, as sorted arrays of hashes with their counts, to
@@ -17,8 +22,8 @@ its documents are traversed from left to right in array steps. A word or pair
 that fills a third of the corpus is one number per block.
 
 Defined cases: a null or empty text is its end token alone; rows may repeat ids
-or lack them; without training documents every token is unknown and N is 0; an
-empty table gives an empty result.
+or lack them; without training documents every token is unknown and spelt with
+equal shares, and N is 0; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -33,6 +38,7 @@ from pyspark.sql import functions as F
 
 END = np.array(0x2545F4914F6CDD1D, np.uint64)  # stands for the end token among the words' hashes
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+SPACES = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))  # where bytes.split() splits
 BLOCK_BYTES = 16_000_000
 COUNTED = "part bigint, block bigint, grams binary, counts binary"
 ANSWERED = "part bigint, block bigint, others binary"
@@ -47,6 +53,48 @@ def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*held, END[None][:0]]), np.cumsum(lengths) - lengths
 
 
+def _word_starts(codes: np.ndarray) -> np.ndarray:
+    """Where words start in a text's bytes."""
+    visible = ~SPACES[codes]
+    visible[1:] &= SPACES[codes[:-1]]
+    return np.flatnonzero(visible)
+
+
+def spelling_weights(docs: DataFrame) -> np.ndarray:
+    """Logarithms of the shares of each byte and, last, of a word's end in the ``text`` (binary) of ``docs``.
+
+    White space, which no word holds, weighs nothing.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(257, np.int64)
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                codes = np.frombuffer((text or b"").lower(), np.uint8)
+                counts[:256] += np.bincount(codes, minlength=256)
+                counts[256] += len(_word_starts(codes)) + 1
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(257)), pa.array(counts)], names=["code", "n"])
+
+    found = docs.select("text").mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
+    counts = np.ones(257)
+    for row in found.collect():  # 257 rows at most
+        counts[row.code] += row.n
+    counts[:256][SPACES] = 0
+    shares = counts / counts.sum()
+    return np.log(shares, out=np.zeros(257), where=shares > 0)
+
+
+def spellings(texts: list[bytes | None], weights: np.ndarray) -> np.ndarray:
+    """The logarithm of each token's spelling, for the tokens of ``word_hashes``."""
+    held = []
+    for text in texts:
+        codes = np.frombuffer((text or b"").lower(), np.uint8)
+        starts = _word_starts(codes)
+        if len(starts):
+            held.append(np.add.reduceat(weights[codes], starts) + weights[256])
+        held.append(weights[256:])
+    return np.concatenate([*held, weights[:0]])
+
+
 def pair_hashes(hashes: np.ndarray) -> np.ndarray:
     """A hash of each word (but the first) and the one before it."""
     mixed = (hashes[:-1] * FACTOR) ^ (hashes[1:] + FACTOR)
@@ -120,6 +168,8 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
     blocks = size // block_bytes + 1
     n, v, once, twice = corpus_totals(rows.where("trained"), blocks)
     discount = once / (once + 2 * twice) if once else 0.5
+    unseen = np.log(discount * v / n) if n else 0.0
+    weights = spelling_weights(rows.where("trained"))
 
     def grams_of(table: pa.Table):
         """Hashes, starts of texts, whether each word continues a text, and word and pair hashes with training flags."""
@@ -151,9 +201,12 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
         counts = (totals + np.frombuffer(others, np.uint32))[places]
         word, pair = counts[:len(follows)], np.zeros(len(follows))
         pair[follows] = counts[len(follows):]
-        root = np.where(word > 0, word - discount, max(discount * v, 1e-9)) / max(n, 1)
         before = np.where(follows, np.roll(word, 1), 0)  # an unknown word leads to the root
-        arcs = np.log10(np.where(before > 0, (pair + smoothing * root) / (before + smoothing), root))
+        with np.errstate(divide="ignore"):  # what was never seen adds nothing
+            root = np.logaddexp(np.log(np.maximum(word - discount, 0) / max(n, 1)),
+                                unseen + spellings(table.column("text").to_pylist(), weights))
+            arcs = np.where(before > 0, np.logaddexp(np.log(pair), np.log(smoothing) + root)
+                            - np.log(before + smoothing), root) / np.log(10)
         base = np.log10((word + 1) / (n + v + 1))
         added = lambda values: np.add.reduceat(values, starts)
         return pa.table({"id": table.column("id"), "trained": table.column("trained"),
