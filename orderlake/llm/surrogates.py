@@ -31,21 +31,28 @@ FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|Господин"
 NAME = r"\p{Lu}\p{L}{1,30}"
 TITLE = rf"\b(?:{FEMALE_TITLES}|{MALE_TITLES})\.? "
+# What precedes a secret: a keyword in any case, with or without a prefix or suffix, and a sign. Java bounds its length.
+GIVEN = (r"(?i:password|passwd|passphrase|pwd|token|secret|(?:api|access|private)[_-]?key)(?:[_-][\w-]{1,30})?"
+         r"[\"']? {0,2}[=:] {0,2}[\"']?")
 PATTERNS = {
+    # A secret goes up to its closing quote, or else up to white space but for punctuation at its end.
+    "credential": r"\bAKIA[0-9A-Z]{16}\b"
+                  rf"|(?<=[=:] {{0,2}}[\"']?)(?=[^\s\"'])(?<={GIVEN})(?:"
+                  r"(?<=\")(?=(?:[^\p{L}\d\"\n]{0,9}[\p{L}\d]){6})[^\"\n]+(?=\")"
+                  r"|(?<=')(?=(?:[^\p{L}\d'\n]{0,9}[\p{L}\d]){6})[^'\n]+(?=')"
+                  r"|(?=(?:[^\p{L}\d\s]{0,9}[\p{L}\d]){6})\S+[^\s\"'.,;:!?)\]}>])",
     "email": r"[\w.+-]{1,254}+@[\w-]{1,63}(?:\.[\w-]{1,63})+",
     "ip": r"\b\d{1,3}(?:\.\d{1,3}){3}\b",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\b\d{3}[ .-])\d{3}[ .-]\d{4}\b",
     "card": r"\b\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}\b",
-    "credential": r"\bAKIA[0-9A-Z]{16}\b"
-                  r"|(?<=[=:\"]|[=:] )(?=[\w-]{8})(?<=\b(?:password|token|secret|api_key) ?[=:] ?\"?)[\w-]{8,200}",
     "name": rf"(?<= )(?=\p{{Lu}})(?:(?<={TITLE}){NAME}|(?<={TITLE}{NAME} ){NAME})",
 }
 # No entity starts inside a word, except a phone number at its plus sign or parenthesis. Cheap tests come first.
 ANY = rf"(?<!\w)(?:{'|'.join(PATTERNS.values())})|(?=[+(]){PATTERNS['phone']}"
 NEAR = 100  # characters before an entity that tell its type
 # What of an entity stays: a phone number's country code, a card's first digit, an access key's mark, a top-level domain.
-KEPT_HEAD = r"^(?:\+\d{1,3}[ .-]?(?=[(\d])|AKIA(?=[0-9A-Z]{16}$)|\d(?=[\d -]{12,}$))"
-KEPT_TAIL = r"(?<=@.{1,200})\.\p{L}+$"
+KEPT_HEADS = {"phone": r"^\+\d{1,3}[ .-]?(?=[(\d])", "card": r"^\d", "credential": r"^AKIA(?=[0-9A-Z]{16}$)"}
+KEPT_TAIL = r"\.\p{L}+$"
 SYLLABLES = {"latin": "ba de fi go lu ma ne ri so tu va we jo ka li mo".split(),
              "cyrillic": "ба де фи го лу ма не ри со ту ва зе жо ка ли мо".split()}
 
@@ -54,7 +61,8 @@ def _kind(entity: Column, before: Column, after: Column) -> Column:
     """The entity's type; names are told apart by the text around them."""
     named = F.when(before.rlike(rf"(?:{FEMALE_TITLES})\.? $") & (after == " "), "female name").when(
         before.rlike(rf"(?:{MALE_TITLES})\.? $") & (after == " "), "male name").otherwise("surname")
-    kind = F.when(entity.rlike(f"^(?:{PATTERNS['email']})$"), "email")
+    secret = before.rlike(f"{GIVEN}$") & (~entity.contains(" ") | before.rlike("[\"']$"))
+    kind = F.when(secret, "credential").when(entity.rlike(f"^(?:{PATTERNS['email']})$"), "email")
     for name in ("ip", "phone", "card"):
         kind = kind.when(entity.rlike(f"^(?:{PATTERNS[name]})$"), name)
     return kind.when(before.rlike(TITLE + f"(?:{NAME} )?$") | ((before == " ") & entity.rlike(f"^{NAME}$")),
@@ -91,12 +99,16 @@ def _luhn_digit(digits: Column) -> Column:
 
 
 def _alias(kind: Column, plain: Column, attempt: Column, key: str) -> Column:
-    """The surrogate of an entity's letters and digits (lower case), of the same length except for names."""
+    """The surrogate of an entity's letters and digits, of the same length except for names.
+
+    Credentials come as they are written, since case and punctuation tell them apart; others in lower case.
+    """
     message = F.concat_ws("|", F.lit(key), kind, plain, attempt.cast("string"))
     digest = F.sha2(F.concat(F.lit(key), F.sha2(message, 512)), 512)
     mixed = F.array_join(F.transform(F.split(plain, ""), lambda c, i: F.when(
-        c.rlike("[0-9]"), _pick("0123456789", _byte(digest, i))).otherwise(
-        _pick("abcdefghijklmnopqrstuvwxyz", _byte(digest, i)))), "")
+        c.rlike("[0-9]"), _pick("0123456789", _byte(digest, i))).when(
+        c.rlike(r"\p{Lu}"), _pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", _byte(digest, i))).when(
+        c.rlike(r"\p{L}"), _pick("abcdefghijklmnopqrstuvwxyz", _byte(digest, i))).otherwise(c)), "")
     number = F.substring(mixed, F.lit(1), F.length(mixed) - 1)
     octets = F.array_join(F.transform(F.split(plain, r"\."), lambda _, i: (_byte(digest, i) % 254 + 1).cast("string")),
                           ".")
@@ -146,15 +158,18 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(text_col).alias("h1"), F.hash(text_col).alias("h2"))
     text = F.col("doc").getField(text_col)
     mentions = _mentions(rows, text)
-    head, tail = (F.regexp_extract("entity", pattern, 0) for pattern in (KEPT_HEAD, KEPT_TAIL))
+    head = F.coalesce(*[F.when(F.col("kind") == kind, F.regexp_extract("entity", pattern, 0))
+                        for kind, pattern in KEPT_HEADS.items()], F.lit(""))
+    tail = F.when(F.col("kind") == "email", F.regexp_extract("entity", KEPT_TAIL, 0)).otherwise("")
     mentions = mentions.select("*", head.alias("head"), tail.alias("tail")).withColumn(
         "body", F.substring("entity", F.length("head") + 1, F.length("entity") - F.length("head") - F.length("tail")))
     # Only an IP address needs its dots to be the same entity in any format.
-    plain = F.when(F.col("kind") == "ip", F.col("entity")).otherwise(
+    plain = F.when(F.col("kind") == "ip", F.col("entity")).when(F.col("kind") == "credential", F.col("body")).otherwise(
         F.lower(F.regexp_replace("body", r"[^\p{L}\d]", "")))
     mentions = stored(mentions.withColumn("plain", plain), "entities")
     aliases = _distinct_aliases(mentions.select("kind", "plain").distinct(), key)
     surrogate = F.when(F.col("kind") == "ip", F.col("alias")).when(
+        F.col("kind") == "credential", F.concat("head", "alias")).when(
         F.col("kind").endswith("name"), F.when(F.col("body") == F.upper("body"), F.upper("alias"))
         .otherwise(F.initcap("alias"))).otherwise(F.concat("head", _written_like(F.col("body"), F.col("alias")), "tail"))
     found = (mentions.join(aliases, ["kind", "plain"])
