@@ -43,15 +43,19 @@ PATTERNS = {
                   r"|(?=(?:[^\p{L}\d\s]{0,9}[\p{L}\d]){6})\S+[^\s\"'.,;:!?)\]}>])",
     "email": r"[\w.+-]{1,254}+@[\w-]{1,63}(?:\.[\w-]{1,63})+",
     "ip": r"\b\d{1,3}(?:\.\d{1,3}){3}\b",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\b\d{3}[ .-])\d{3}[ .-]\d{4}\b",
     "card": r"\b\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}\b",
+    # North American numbers, with and without separators; any grouping after a plus sign or a leading zero. No dates.
+    "phone": r"(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\b\d{3}[ .-])\d{3}[ .-]\d{4}\b|\b[2-9]\d\d[2-9]\d{6}\b"
+             r"|\+\d(?:[ ./()-]{0,3}\d){6,14}(?!\d)|\(0\d{1,5}\)(?:[ ./-]{0,3}\d){5,10}(?!\d)"
+             r"|\b(?<![.,])0(?!\d[./-]\d\d?[./-]\d\d(?:\d\d)?(?![./-]?\d))\d(?:[ ./()-]{0,3}\d){6,14}(?!\d))",
     "name": rf"(?<= )(?=\p{{Lu}})(?:(?<={TITLE}){NAME}|(?<={TITLE}{NAME} ){NAME})",
 }
 # No entity starts inside a word, except a phone number at its plus sign or parenthesis. Cheap tests come first.
 ANY = rf"(?<!\w)(?:{'|'.join(PATTERNS.values())})|(?=[+(]){PATTERNS['phone']}"
 NEAR = 100  # characters before an entity that tell its type
 # What of an entity stays: a phone number's country code, a card's first digit, an access key's mark, a top-level domain.
-KEPT_HEADS = {"phone": r"^\+\d{1,3}[ .-]?(?=[(\d])", "card": r"^\d", "credential": r"^AKIA(?=[0-9A-Z]{16}$)"}
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+KEPT_HEADS = {"phone": rf"^(?:{COUNTRY}|\(?0+)", "card": r"^\d", "credential": r"^AKIA(?=[0-9A-Z]{16}$)"}
 KEPT_TAIL = r"\.\p{L}+$"
 SYLLABLES = {"latin": "ba de fi go lu ma ne ri so tu va we jo ka li mo".split(),
              "cyrillic": "ба де фи го лу ма не ри со ту ва зе жо ка ли мо".split()}
@@ -63,7 +67,7 @@ def _kind(entity: Column, before: Column, after: Column) -> Column:
         before.rlike(rf"(?:{MALE_TITLES})\.? $") & (after == " "), "male name").otherwise("surname")
     secret = before.rlike(f"{GIVEN}$") & (~entity.contains(" ") | before.rlike("[\"']$"))
     kind = F.when(secret, "credential").when(entity.rlike(f"^(?:{PATTERNS['email']})$"), "email")
-    for name in ("ip", "phone", "card"):
+    for name in ("ip", "card", "phone"):
         kind = kind.when(entity.rlike(f"^(?:{PATTERNS[name]})$"), name)
     return kind.when(before.rlike(TITLE + f"(?:{NAME} )?$") | ((before == " ") & entity.rlike(f"^{NAME}$")),
                      named).otherwise("credential")

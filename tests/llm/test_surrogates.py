@@ -26,3 +26,14 @@ def test_credentials_are_replaced_whole(spark):
         assert not set(re.findall(r"\w{5,}", text[start:end])) & set(re.findall(r"\w{5,}", safe[start:end]))
     phrase, = replaced(spark, ['password="correct horse battery" is set'])
     assert "horse" not in phrase and phrase.endswith('" is set')
+
+
+def test_phone_numbers_in_any_grouping(spark):
+    numbers = ["+49 30 1234567", "+33 1 23 45 67 89", "+44 20 7946 0958", "5552485000", "030 1234567", "01 23 45 67 89",
+               "(030) 1234567", "+1 (988) 555-2485"]
+    for number, safe in zip(numbers, replaced(spark, [f"call {n} now" for n in numbers])):
+        assert safe != f"call {number} now" and shape(safe) == shape(f"call {number} now")
+    one, other = replaced(spark, ["+49 30 1234567", "+49301234567"])
+    assert one.replace(" ", "") == other and one.startswith("+49 ")
+    others = ["on 01/02/2023 and 01.02.2023", "0.12345678901", "in 2023, 1700000000 seconds"]
+    assert replaced(spark, others) == others
