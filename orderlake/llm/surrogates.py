@@ -1,7 +1,8 @@
 """Replacing personal data and credentials with keyed surrogates of the same kind.
 
 Detected: email addresses, phone numbers, IP addresses, card numbers,
-credentials, and names that follow a title. A surrogate is derived from the
+credentials, and names that follow a title, also where the same text repeats
+them without one. A surrogate is derived from the
 entity and a secret key, so the same entity gets the same surrogate in every
 document and run, and nobody without the key can tell which. It keeps type and
 format: punctuation and letter case stay, digits become digits, card numbers
@@ -29,8 +30,11 @@ from orderlake.session import stored
 
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|Господин"
-NAME = r"\p{Lu}\p{L}{1,30}"
-TITLE = rf"\b(?:{FEMALE_TITLES}|{MALE_TITLES})\.? "
+NEUTRAL_TITLES = "Dr|Dra|Doctor|Doktor|Docteur|Prof|Professor|Professeur|Mx|Доктор|Профессор"
+TITLES = f"{FEMALE_TITLES}|{MALE_TITLES}|{NEUTRAL_TITLES}"
+NAME = rf"(?!(?:{TITLES})\b)\p{{Lu}}(?:\p{{L}}|['’-](?=\p{{Lu}})){{1,40}}"
+GIVEN_NAME = r"\p{Lu}[\p{L}'’-]{1,40}"  # a form of bounded length, as needed before a name
+TITLE = rf"\b(?:{TITLES})\.? "
 # What precedes a secret: a keyword in any case, with or without a prefix or suffix, and a sign. Java bounds its length.
 GIVEN = (r"(?i:password|passwd|passphrase|pwd|token|secret|(?:api|access|private)[_-]?key)(?:[_-][\w-]{1,30})?"
          r"[\"']? {0,2}[=:] {0,2}[\"']?")
@@ -48,10 +52,12 @@ PATTERNS = {
     "phone": r"(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\b\d{3}[ .-])\d{3}[ .-]\d{4}\b|\b[2-9]\d\d[2-9]\d{6}\b"
              r"|\+\d(?:[ ./()-]{0,3}\d){6,14}(?!\d)|\(0\d{1,5}\)(?:[ ./-]{0,3}\d){5,10}(?!\d)"
              r"|\b(?<![.,])0(?!\d[./-]\d\d?[./-]\d\d(?:\d\d)?(?![./-]?\d))\d(?:[ ./()-]{0,3}\d){6,14}(?!\d))",
-    "name": rf"(?<= )(?=\p{{Lu}})(?:(?<={TITLE}){NAME}|(?<={TITLE}{NAME} ){NAME})",
+    "name": rf"(?<= )(?=\p{{Lu}})(?<={TITLE}(?:{GIVEN_NAME} (?:{GIVEN_NAME} )?)?){NAME}",
 }
 # No entity starts inside a word, except a phone number at its plus sign or parenthesis. Cheap tests come first.
 ANY = rf"(?<!\w)(?:{'|'.join(PATTERNS.values())})|(?=[+(]){PATTERNS['phone']}"
+# Names found in a text, wherever it repeats them.
+REPEATED = r"|(?<![\p{L}\d'’-])(?:%s)(?![\p{L}\d]|['’-]\p{Lu})"
 NEAR = 100  # characters before an entity that tell its type
 # What of an entity stays: a phone number's country code, a card's first digit, an access key's mark, a top-level domain.
 COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
@@ -74,16 +80,32 @@ def _kind(entity: Column, before: Column, after: Column) -> Column:
 
 
 def _mentions(rows: DataFrame, text: Column) -> DataFrame:
-    """One row per entity of a text: ``h1``, ``h2``, ``position``, ``entity`` and ``kind``."""
+    """One row per entity of a text: ``h1``, ``h2``, ``repeated``, ``position``, ``entity`` and ``kind``.
+
+    ``repeated`` continues the pattern ``ANY`` by the names that the text introduces.
+    """
     # Steps of their own: most texts have no entity and are searched once; inside the transform below, each
     # entity would search the whole text again.
     parts = (rows.select("h1", "h2", text.alias("text"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("entities"))
-             .select("h1", "h2", "entities", F.when(F.size("entities") > 0, F.split("text", ANY)).alias("around")))
-    found = F.transform("entities", lambda entity, i: F.struct(
-        i.alias("position"), entity.alias("entity"), F.substring(F.get("around", i), -NEAR, NEAR).alias("before"),
-        F.substring(F.get("around", i + 1), 1, 2).alias("after")))
-    return parts.select("h1", "h2", F.explode(found).alias("m")).select(
-        "h1", "h2", "m.position", "m.entity", _kind(F.col("m.entity"), F.col("m.before"), F.col("m.after")).alias("kind"))
+             .where(F.size("entities") > 0).select("*", F.split("text", ANY).alias("around"), F.array_distinct(
+                 F.filter("entities", lambda entity: entity.rlike(f"^{NAME}$"))).alias("names")))
+    start, end = REPEATED.split("%s")
+    parts = parts.withColumn("repeated", F.when(F.size("names") > 0, F.concat(
+        F.lit(start), F.array_join("names", "|"), F.lit(end))).otherwise(""))
+    pattern, named = F.concat(F.lit(ANY), F.col("repeated")), F.col("repeated") != ""
+    parts = parts.select("*", F.when(named, F.regexp_extract_all("text", pattern, F.lit(0))).otherwise(F.col("entities"))
+                         .alias("all"), F.when(named, F.split("text", pattern)).otherwise(F.col("around")).alias("between"))
+
+    def mention(entity: Column, i: Column) -> Column:
+        """The entity and the text around it; for a name, around the place that introduces it."""
+        first = F.when(F.array_contains("names", entity), F.array_position("entities", entity).cast("int"))
+        before = F.coalesce(F.get("around", first - 1), F.get("between", i))
+        after = F.coalesce(F.get("around", first), F.get("between", i + 1))
+        return F.struct(i.alias("position"), entity.alias("entity"), F.substring(before, -NEAR, NEAR).alias("before"),
+                        F.substring(after, 1, 2).alias("after"))
+
+    return parts.select("h1", "h2", "repeated", F.explode(F.transform("all", mention)).alias("m")).select(
+        "h1", "h2", "repeated", "m.position", "m.entity", _kind(F.col("m.entity"), F.col("m.before"), F.col("m.after")).alias("kind"))
 
 
 def _byte(digest: Column, i: Column | int) -> Column:
@@ -177,9 +199,10 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
         F.col("kind").endswith("name"), F.when(F.col("body") == F.upper("body"), F.upper("alias"))
         .otherwise(F.initcap("alias"))).otherwise(F.concat("head", _written_like(F.col("body"), F.col("alias")), "tail"))
     found = (mentions.join(aliases, ["kind", "plain"])
-             .groupBy("h1", "h2").agg(F.array_sort(F.collect_set(F.struct("position", surrogate.alias("surrogate"))))
+             .groupBy("h1", "h2").agg(F.first("repeated").alias("repeated"), F.array_sort(F.collect_set(F.struct("position", surrogate.alias("surrogate"))))
                                       .alias("surrogates")))
-    joined = F.array_join(F.zip_with(F.split(text, ANY), "surrogates", lambda piece, s: F.concat(
+    pieces = F.split(text, F.concat(F.lit(ANY), F.col("repeated")))
+    joined = F.array_join(F.zip_with(pieces, "surrogates", lambda piece, s: F.concat(
         piece, F.coalesce(s["surrogate"], F.lit("")))), "")
     return rows.join(found, ["h1", "h2"], "left").select(
         "doc", F.when(F.col("surrogates").isNull(), text).otherwise(joined).alias("safe"),

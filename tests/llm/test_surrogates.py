@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from orderlake.llm import surrogates
 
 
@@ -37,3 +39,18 @@ def test_phone_numbers_in_any_grouping(spark):
     assert one.replace(" ", "") == other and one.startswith("+49 ")
     others = ["on 01/02/2023 and 01.02.2023", "0.12345678901", "in 2023, 1700000000 seconds"]
     assert replaced(spark, others) == others
+
+
+def test_later_mentions_of_a_name_get_its_surrogate(spark):
+    text = "Smith came. Mr John Smith sat down, Smith said. John's hat and Smithson stayed. Prof. Dr. Weber met Weber."
+    safe, = replaced(spark, [text])
+    found = re.fullmatch(r"(\w+) came\. Mr (\w+) (\w+) sat down, (\w+) said\. (\w+)'s hat and Smithson stayed\. "
+                         r"Prof\. Dr\. (\w+) met (\w+)\.", safe).groups()
+    assert found[0] == found[2] == found[3] != "Smith" and found[1] == found[4] != "John"
+    assert found[5] == found[6] != "Weber"
+
+
+@pytest.mark.parametrize("name", ["O'Brien", "Smith-Jones", "D’Angelo"])
+def test_names_with_apostrophes_and_hyphens(spark, name):
+    safe, = replaced(spark, [f"Mr {name} and Mx {name} left; {name}'s car stayed"])
+    assert not any(part in safe for part in re.split("['’-]", name) if len(part) > 1)
