@@ -5,7 +5,10 @@ lower-cased, anything but letters read as one space) with logarithmic counts, we
 and scaled to length one. Each language has a few centroids, clustered from its
 training texts, so that tables, prose and short notes need not share one. The
 prediction is the language of the centroid with the largest cosine. A text that
-is farther from that centroid than training texts ever are, by a margin, is rejected.
+is farther from that centroid than nearly all training texts of its length are
+from centroids made without them, by a margin, is rejected. Short texts are far
+from any centroid; so that there are enough of each length, beginnings of the
+training texts count too.
 
 The model is fitted on a random sample of about ``per_language`` labelled texts
 of each language (all, if there are fewer); its size depends on the number of
@@ -31,13 +34,15 @@ from orderlake.session import stored
 UNKNOWN = "und"
 DIMENSIONS = 4096
 BATCH = 256
+LENGTHS = 32  # classes of length, each twice as long as the one before
+ALIKE = 50  # training texts, or their beginnings, of about one length that are asked at least
 NO_LETTERS = re.compile(r"[\W\d_]+")
 PREDICTION = "lang string, score double, rejected boolean"
 
 
 @dataclass
 class CentroidModel:
-    """Unit centroids (rows), the language and the least accepted cosine of each, and the n-grams' weights."""
+    """Unit centroids (rows), the language and the least accepted cosines of each by length, and the n-grams' weights."""
 
     languages: list[str]
     centroids: np.ndarray
@@ -60,16 +65,17 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
-def _vectors(texts: list[str], weights: np.ndarray) -> np.ndarray:
-    counts = np.stack([ngram_counts(t) for t in texts])
-    return _unit(np.log1p(counts).astype(np.float32) * weights)
+def _vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return _unit(np.log1p(counts.astype(np.float32)) * weights)
 
 
-def _clusters(vectors: np.ndarray, k: int, rounds: int = 10) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``k`` unit centroids of unit vectors, with each vector's cosine to its own.
+def _lengths(counts: np.ndarray) -> np.ndarray:
+    """Binary logarithms of the numbers of n-grams."""
+    return np.log2(np.maximum(counts.sum(axis=1, dtype=np.int64), 1))
 
-    Starts from vectors far from each other.
-    """
+
+def _clusters(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
+    """Up to ``k`` unit centroids of unit vectors, starting from vectors far from each other."""
     chosen = [int(np.argmax(vectors @ vectors.mean(axis=0)))]
     while len(chosen) < min(k, len(vectors)):
         chosen.append(int(np.argmin((vectors @ vectors[chosen].T).max(axis=1))))
@@ -78,37 +84,59 @@ def _clusters(vectors: np.ndarray, k: int, rounds: int = 10) -> tuple[np.ndarray
         nearest = np.argmax(vectors @ centroids.T, axis=1)
         used = np.unique(nearest)
         centroids = _unit(np.stack([vectors[nearest == c].mean(axis=0) for c in used]))
-    cosines = vectors @ centroids.T
-    nearest = np.argmax(cosines, axis=1)
-    return centroids, np.array([cosines[nearest == c, c].min(initial=1) for c in range(len(centroids))])
+    return centroids
+
+
+def _least_cosines(vectors: np.ndarray, openings: np.ndarray, lengths: np.ndarray, k: int, share: float) -> np.ndarray:
+    """For each class of length, the cosine that all but ``share`` of a language's texts reach.
+
+    ``lengths`` are those of the texts and then of their ``openings``. Each half
+    of the texts is compared with centroids of the other half.
+    """
+    cosines = np.zeros((2, len(vectors)))
+    for half in (0, 1):
+        others = vectors[1 - half::2] if len(vectors) > 1 else vectors
+        centroids = _clusters(others, k)
+        for row, held in zip(cosines, (vectors, openings)):
+            row[half::2] = (held[half::2] @ centroids.T).max(axis=1, initial=0)
+    cosines, least = cosines.ravel(), np.zeros(LENGTHS)
+    for i in range(LENGTHS):
+        away = np.abs(lengths - i - 0.5)
+        alike = away <= max(0.5, np.sort(away)[:ALIKE][-1])
+        least[i] = np.quantile(cosines[alike], share)
+    return least
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 500,
-        clusters: int = 4, slack: float = 0.5, seed: int = 7) -> CentroidModel:
+        clusters: int = 4, slack: float = 0.6, outliers: float = 0.01, seed: int = 7) -> CentroidModel:
     """Fit on a sample of the rows that have a language and a text.
 
-    ``slack`` times the least cosine of a language's training texts to their own
-    centroids is the least that a prediction of it accepts.
+    ``slack`` times the cosine that all but a share of ``outliers`` of a language's
+    training texts of similar length reach is the least that a prediction of it accepts.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("lang").isNotNull() & (F.char_length("text") > 0))
     shares = {r.lang: min(1.0, per_language / r["count"]) for r in rows.groupBy("lang").count().collect()}
     if not shares:
-        return CentroidModel([], np.zeros((0, DIMENSIONS)), np.zeros(0), np.ones(DIMENSIONS))
+        return CentroidModel([], np.zeros((0, DIMENSIONS)), np.zeros((0, LENGTHS)), np.ones(DIMENSIONS))
     share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
-    sample = stored(rows.where(F.rand(seed) < share).select("lang", _count_column(F.col("text")).alias("counts")),
-                    "languages")
-    held = sample.orderBy("lang").toArrow()  # at most about per_language rows of 8 KB for each language
+    opening = F.substring(F.col("text"), F.lit(1), F.pow(F.lit(2), F.pmod(F.hash("text"), F.lit(7)) + 2).cast("int"))
+    sample = stored(rows.where(F.rand(seed) < share).select("lang", _count_column(F.col("text")).alias("counts"),
+                                                            _count_column(opening).alias("opening")), "languages")
+    held = sample.orderBy("lang").toArrow()  # at most about per_language rows of 16 KB for each language
     langs = np.array(held.column("lang").to_pylist())
-    counts = np.stack([np.frombuffer(c, np.uint16) for c in held.column("counts").to_pylist()])
+    counts, openings = (np.stack([np.frombuffer(c, np.uint16) for c in held.column(name).to_pylist()])
+                        for name in ("counts", "opening"))
     weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
-    vectors = _unit(np.log1p(counts.astype(np.float32)) * weights)
     names, centroids, least = [], [], []
     for lang in sorted(set(langs.tolist())):
-        found, lowest = _clusters(vectors[langs == lang], clusters)
+        own, begun = counts[langs == lang], openings[langs == lang]
+        vectors, lengths = _vectors(own, weights), np.concatenate([_lengths(own), _lengths(begun)])
+        found = _clusters(vectors, clusters)
         names += [lang] * len(found)
         centroids.append(found)
-        least.append(np.full(len(found), lowest.min() * slack))
+        lowest = _least_cosines(vectors, _vectors(begun, weights), lengths, clusters, outliers)
+        least.append(np.tile(lowest * slack, (len(found), 1)))
     return CentroidModel(names, np.concatenate(centroids), np.concatenate(least), weights)
 
 
@@ -129,10 +157,12 @@ def predict(model: CentroidModel, text: Column) -> Column:
         found = [{"lang": UNKNOWN, "score": 0.0, "rejected": True} for _ in texts]
         known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if model.languages else []
         if known:
-            cosines = _vectors([texts[i] for i in known], model.weights) @ model.centroids.T
-            for i, c, row in zip(known, np.argmax(cosines, axis=1).tolist(), cosines):
+            counts = np.stack([ngram_counts(texts[i]) for i in known])
+            cosines = _vectors(counts, model.weights) @ model.centroids.T
+            lengths = np.minimum(_lengths(counts).astype(int), LENGTHS - 1).tolist()
+            for i, c, length, row in zip(known, np.argmax(cosines, axis=1).tolist(), lengths, cosines):
                 found[i] = {"lang": model.languages[c], "score": min(1.0, max(0.0, float(row[c]))),
-                            "rejected": bool(row[c] < model.least[c])}
+                            "rejected": bool(row[c] < model.least[c, length])}
         return found
 
     @F.arrow_udf(PREDICTION)
