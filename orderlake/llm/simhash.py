@@ -119,7 +119,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "id", "print", "group_id")
 
 
-def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest id; rows without id stay."""
-    copies = near_duplicate_groups(docs, id_col=id_col, **options).where(F.col("id") != F.col("group_id"))
-    return docs.join(copies.select(F.col("id").alias(id_col)), id_col, "left_anti").select(docs.columns)
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` with one row of each group, the one with the smallest id; a row without id only if none has one.
+
+    Rows that share an id are told apart by their texts and, if those are equal too, by a number.
+    """
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"),
+                   F.xxhash64(text_col).alias("text"), F.monotonically_increasing_id().alias("number"))
+    # Stored, so that numbers stay with their rows.
+    rows = stored(docs.select(F.struct("*").alias("doc"), key.alias("key")), "numbered")
+    groups = near_duplicate_groups(rows.select("key", F.col("doc").getField(text_col).alias("text")), id_col="key",
+                                   text_col="text", **options)
+    copies = groups.where(F.col("id.number") != F.col("group_id.number")).select(F.col("id.number").alias("copy"))
+    return rows.join(copies, F.col("key.number") == F.col("copy"), "left_anti").select("doc.*")

@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from tokenizers import Tokenizer
 
-from orderlake.llm import chat_format, queries
+from orderlake.llm import chat_format, queries, simhash
 from tests.llm import brute_force
 
 PROSE = "The quick brown fox jumps over the lazy dog while seven wise owls watch from a tall old tree"
@@ -53,6 +53,15 @@ def test_packing(spark, folder):
                               lambda text: tokenizer.encode(text, add_special_tokens=False).ids, 2048)
 
 
+def test_copies_are_dropped_by_row(spark):
+    other = "An entirely different text about ships that sail to distant harbours in the cold northern sea"
+    rows = [(1, PROSE), (5, PROSE), (5, other), (7, other), (7, other), (None, PROSE), (None, "Something else"),
+            (None, "Something else")]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, PROSE), (5, other), (None, "Something else")], key=str)
+
+
 def test_text_scores(spark, folder):
     expected = brute_force.unigram_scores(DOCS, lambda doc: zlib.crc32(str(doc).encode()) % 7 != 2)
     for row in queries.text_scores(spark, folder).collect():
