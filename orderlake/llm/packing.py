@@ -13,6 +13,7 @@ or lack them, each row is a document; an empty table gives no sequences.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -34,14 +35,29 @@ CACHED_CHUNKS = 200_000
 
 
 class ChunkTokenizer:
-    """Token ids of texts as little-endian 32-bit numbers, remembering the chunks seen lately."""
+    """Token ids of texts as little-endian 32-bit numbers, remembering the chunks seen lately.
 
-    def __init__(self, ranks: bytes):
+    ``added`` maps the vocabulary's added tokens, which are never split, to their ids.
+    """
+
+    def __init__(self, ranks: bytes, added: dict[str, int]):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
         self.seen: dict[str, bytes] = {}
+        self.added = {token: np.array([number], "<u4").tobytes() for token, number in added.items()}
+        # The longest first: of two that start at the same place, it is the token.
+        self.marks = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True)))) if added else None
 
     def ids(self, text: str) -> bytes:
+        if not self.marks or not self.marks.search(text):
+            return self._plain_ids(text)
+        held, at = [], 0
+        for mark in self.marks.finditer(text):
+            held += [self._plain_ids(text[at:mark.start()]), self.added[mark.group()]]
+            at = mark.end()
+        return b"".join([*held, self._plain_ids(text[at:])])
+
+    def _plain_ids(self, text: str) -> bytes:
         chunks = CHUNK_START.split(text)
         try:
             return b"".join(map(self.seen.__getitem__, chunks))
@@ -53,21 +69,32 @@ class ChunkTokenizer:
             return b"".join(map(self.seen.__getitem__, chunks))
 
 
+def added_tokens(vocabulary_file: str) -> dict[str, int]:
+    """The tokens that a ``tokenizers`` JSON file adds to its model's vocabulary, with their ids."""
+    with open(vocabulary_file, encoding="utf-8") as file:
+        found = json.load(file)["added_tokens"]
+    if any(token[option] for token in found for option in ("single_word", "lstrip", "rstrip")):
+        raise ValueError(f"{vocabulary_file} has added tokens that depend on the text around them")
+    return {token["content"]: token["id"] for token in found}
+
+
 def tokenize(docs: DataFrame, ranks_file: str | None = None, id_col: str = "doc_id", text_col: str = "text",
              end_id: int = 1) -> DataFrame:
     """One row per document: ``id``, ``ids`` (32-bit little-endian), ``n_tokens``, ``task`` and ``before``.
 
     ``before`` counts the tokens of the task's earlier documents. ``ranks_file``
     is a byte-level vocabulary of ranks; by default ``byte_bpe_50k.tiktoken`` in
-    ``TOKENIZER_DIR``. It is read here and sent to the tasks.
+    ``TOKENIZER_DIR``. The JSON file of the same name beside it has the added
+    tokens. Both are read here and sent to the tasks.
     """
     path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
         ranks = file.read()
+    added = added_tokens(os.path.splitext(path)[0] + ".json")
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, task, before = ChunkTokenizer(ranks), TaskContext.get().partitionId(), 0
+        tokenizer, task, before = ChunkTokenizer(ranks, added), TaskContext.get().partitionId(), 0
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, len(batch), 256)):
                 ids = [tokenizer.ids(text or "") + end for text in part.column(1).to_pylist()]

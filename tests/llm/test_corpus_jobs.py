@@ -53,6 +53,15 @@ def test_packing(spark, folder):
                               lambda text: tokenizer.encode(text, add_special_tokens=False).ids, 2048)
 
 
+def test_packing_keeps_added_tokens_whole(spark, tmp_path):
+    # Made-up texts that hold the end mark of another tokenizer run.
+    docs = [(1, "one <|endoftext|> two<|endoftext|><|endoftext|>\n"), (2, "<|endoftext|>"), (3, "<|endoftext"), (4, " a  ")]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    brute_force.check_packing(queries.packed_pieces(spark, str(tmp_path)).collect(), docs,
+                              lambda text: tokenizer.encode(text, add_special_tokens=False).ids, 2048)
+
+
 def test_copies_are_dropped_by_row(spark):
     other = "An entirely different text about ships that sail to distant harbours in the cold northern sea"
     rows = [(1, PROSE), (5, PROSE), (5, other), (7, other), (7, other), (None, PROSE), (None, "Something else"),
