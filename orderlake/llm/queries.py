@@ -2,9 +2,9 @@
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``benchmark``
 (item_id, text), ``pages`` (page_id, url, html), ``conversations`` (conv_id,
-turn, role, text) and ``embeddings`` (vec_id, embedding) as Parquet. Results
-are digests, small enough to compare between runs; the operators they call
-return the texts, tokens and files themselves.
+turn, role, text), ``labels`` (doc_id, quality) and ``embeddings`` (vec_id,
+embedding) as Parquet. Results are digests, small enough to compare between
+runs; the operators they call return the texts, tokens and files themselves.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import (decontamination, language_id, language_model, line_dedup, nearest_vectors, packing, simhash,
-                           surrogates, warc)
+from orderlake.llm import (decontamination, language_id, language_model, line_dedup, nearest_vectors, packing,
+                           quality_ranking, simhash, surrogates, warc)
 from orderlake.session import new_work_dir
 
 
@@ -93,3 +93,11 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
                                         training="crc32(cast(doc_id as string)) % 7 != 2")
     return scored.select(F.col("id").alias("doc_id"), (~F.col("trained")).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How good every document is, learned from the labels of two thirds of them."""
+    docs, held_out = table(spark, folder, "documents"), _remainder("doc_id", 3) == 1
+    model = quality_ranking.fit(docs, table(spark, folder, "labels").where(~held_out), grade_col="quality")
+    return (docs.select("doc_id", held_out.alias("held_out"), quality_ranking.score(model, F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
