@@ -60,6 +60,10 @@ SQL_FILES = {
     "profile_diff": "plans/profile_diff.sql",
     "report_validation": "plans/report_validation.sql",
     "lake_inspection": "sources/lake_inspection.sql",
+    "late_order_report_impact": "operators/late_report_impact.sql",
+    "report_dropouts": "operators/report_dropouts.sql",
+    "ingest_blind_spots": "operators/ingest_blind_spots.sql",
+    "buyer_retention_by_month": "operators/buyer_retention.sql",
 }
 
 

@@ -100,3 +100,9 @@ def stock_reorder_alerts(spark: SparkSession, lake_root: str) -> DataFrame:
 
     lake = Lake(spark, lake_root)
     return reorder_alerts(demand_forecast(lake.shop_orders, lake.product, lake.inventory))
+
+
+def buyer_retention_by_month(spark: SparkSession, lake_root: str) -> DataFrame:
+    """How many of each month's new buyers buy again in later months."""
+    lake = Lake(spark, lake_root)
+    return sales.buyer_retention(lake.shop_orders, lake.order_detail)

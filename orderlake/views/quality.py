@@ -8,8 +8,8 @@ from orderlake.functions.currency import compat_amount, usd_amount
 from orderlake.functions.dates import parse_business_date
 from orderlake.functions.stamps import stamp_run_date as _stamp
 from orderlake.functions.text import empty_to_null as _empty_to_null
-from orderlake.operators import approx, audits
-from orderlake.schemas import LAKE_TABLES, LOAD_DATE_COLUMNS
+from orderlake.operators import approx, arrivals, audits
+from orderlake.schemas import LAKE_TABLES, LOAD_DATE_COLUMNS, REPORT_TABLES
 from orderlake.sources.lake import Lake
 from orderlake.sources.metadata import describe_schema, preview
 
@@ -147,3 +147,18 @@ def approx_top_products(spark: SparkSession, lake_root: str) -> DataFrame:
 def approx_column_profile(spark: SparkSession, lake_root: str) -> DataFrame:
     """NULLs, distinct estimate and range of every column of the order and payment tables."""
     return approx.approx_column_profile(_tables(spark, lake_root, ("shop_orders", "order_detail")))
+
+
+def late_order_report_impact(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Per business date, the units and revenue that missed that date's published report."""
+    return arrivals.late_report_impact(*_tables(spark, lake_root, REPORT_TABLES).values())
+
+
+def report_dropouts(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Per business date, the orders that are reported and those that a missing row loses."""
+    return arrivals.report_dropouts(*_tables(spark, lake_root, REPORT_TABLES).values())
+
+
+def ingest_blind_spots(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Ids of every table that the daily copy by largest id misses or leaves outdated."""
+    return arrivals.ingest_blind_spots(_tables(spark, lake_root))
