@@ -61,6 +61,12 @@ SQL_FILES = {
     "report_validation": "plans/report_validation.sql",
     "lake_inspection": "sources/lake_inspection.sql",
     "late_order_report_impact": "operators/late_report_impact.sql",
+    "report_hive_text": "sources/report_hive_text.sql",
+    "report_refresh_after_load": "plans/report_refresh_after_load.sql",
+    "order_amounts_by_date": "plans/order_amounts_by_date.sql",
+    "streaming_late_orders": "streaming/late_orders.sql",
+    "streaming_quarantine": "operators/order_quarantine_corrected.sql",
+    "streaming_daily_revenue": "plans/revenue_by_business_date.sql",
     "report_dropouts": "operators/report_dropouts.sql",
     "ingest_blind_spots": "operators/ingest_blind_spots.sql",
     "buyer_retention_by_month": "operators/buyer_retention.sql",

@@ -137,8 +137,12 @@ def corrected_groups(orders: DataFrame, details: DataFrame, product: DataFrame,
         day_ids = kept.select(F.col("id").alias("_day_id"))
         details = details.join(day_ids, details["order_id"] == day_ids["_day_id"], "left_semi")
     amounts = order_amounts(details)
-    facts = (kept.join(amounts, kept["id"] == amounts["order_id"], "inner")
-             .groupBy("business_date", "product_id")
+    return paid_order_groups(kept.join(amounts, kept["id"] == amounts["order_id"], "inner"), product, inventory)
+
+
+def paid_order_groups(paid: DataFrame, product: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The groups of :func:`corrected_groups` from orders with their ``business_date`` and ``amount`` in cents."""
+    facts = (paid.groupBy("business_date", "product_id")
              .agg(F.sum("quantity").alias("sales"), F.sum("amount").alias("revenue")))
     groups = _with_dimensions(facts, product, inventory, extra_keys=("business_date",))
     return groups.select(

@@ -121,12 +121,13 @@ DROP_RESULT = StructType([StructField("table_name", StringType(), False),
 
 
 def publish_partition(spark: SparkSession, rows: DataFrame, table: str, run_date: str | _dt.date,
-                      mode: str = "replace", location: str | None = None) -> None:
+                      mode: str = "replace", location: str | None = None, file_format: str = "parquet") -> None:
     """Publish report rows as the run date's partition of a catalog table.
 
     ``mode='append'`` adds to the partition; ``mode='replace'`` replaces it,
     even with no rows. Columns bind by name; the table is created on first
-    publish, partitioned by year, month, day (optionally at ``location``).
+    publish, partitioned by year, month, day (optionally at ``location``) and
+    stored in ``file_format``; ``text`` takes the lines of :func:`hive_text_lines`.
     Rows whose columns or types differ from the table's are refused, so that
     nothing is dropped or rounded on the way.
     """
@@ -140,7 +141,7 @@ def publish_partition(spark: SparkSession, rows: DataFrame, table: str, run_date
                          if f.name in data_columns)
         parts = ", ".join(f"`{c}` string" for c in LOAD_DATE_COLUMNS)
         clause = f" LOCATION {_string_literal(location)}" if location else ""
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {target} ({cols}, {parts}) USING parquet "
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {target} ({cols}, {parts}) USING {check_name(file_format)} "
                   f"PARTITIONED BY ({', '.join(LOAD_DATE_COLUMNS)}){clause}")
     held, given = ({f.name: f.dataType.simpleString() for f in schema.fields if f.name not in LOAD_DATE_COLUMNS}
                    for schema in (spark.table(table).schema, rows.schema))
@@ -157,3 +158,25 @@ def publish_partition(spark: SparkSession, rows: DataFrame, table: str, run_date
         spark.sql(f"{verb} {target} PARTITION ({spec}) SELECT {select} FROM `{view}`")
     finally:
         spark.catalog.dropTempView(view)
+
+
+def replace_dates(spark: SparkSession, rows: DataFrame, table: str, date_column: str = "business_date",
+                  location: str | None = None) -> None:
+    """Replace a table's partitions of exactly the dates that ``rows`` holds; all others stay.
+
+    The table is created on first use, partitioned by ``date_column``.
+    """
+    columns = [c for c in rows.columns if c != date_column]
+    if not spark.catalog.tableExists(table):
+        cols = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in columns)
+        clause = f" LOCATION {_string_literal(location)}" if location else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(table)} ({cols}, `{check_name(date_column)}` date) "
+                  f"USING parquet PARTITIONED BY (`{date_column}`){clause}")
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        # Rebalanced, so that a date is one file, or several if it is large.
+        rows.select(*columns, date_column).hint("rebalance", date_column).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(setting, before)

@@ -39,6 +39,21 @@ def read_lake_partition(spark: SparkSession, root: str, table: str,
             .where((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day)))
 
 
+def lake_files(spark: SparkSession, root: str, table: str, load_date: str | _dt.date) -> DataFrame:
+    """The data files of one load date, by name, with their number of rows."""
+    return (read_lake_partition(spark, root, table, load_date).groupBy(F.col("_metadata.file_path").alias("file"))
+            .agg(F.count(F.lit(1)).alias("rows")).orderBy("file"))
+
+
+def read_lake_file(spark: SparkSession, root: str, table: str, file: str) -> DataFrame:
+    """The rows of one named data file below a lake table's folder, reading no other file.
+
+    The file itself holds no load date; its folders name it, so ``year``,
+    ``month`` and ``day`` are taken from the path.
+    """
+    return spark.read.schema(lake_schema(table)).option("basePath", table_path(root, table)).parquet(file)
+
+
 def is_missing_path(exc: AnalysisException) -> bool:
     condition = exc.getCondition() if hasattr(exc, "getCondition") else exc.getErrorClass()
     return condition == "PATH_NOT_FOUND"
@@ -99,11 +114,11 @@ def check_lake_columns(df: DataFrame) -> None:
 def append_lake(df: DataFrame, root: str, table: str) -> None:
     """Append rows as Parquet partitioned by year, month, day; existing data stays.
 
-    The rows are not repartitioned by the load-date columns: a load carries a
-    single date, so that would send every row to one task.
+    Rows are gathered by load date, so that a date gets one file instead of one
+    from every task; adaptive execution splits a large date over several tasks.
     """
     check_lake_columns(df)
-    df.write.mode("append").partitionBy(*LOAD_DATE_COLUMNS).parquet(table_path(root, table))
+    df.hint("rebalance", *LOAD_DATE_COLUMNS).write.mode("append").partitionBy(*LOAD_DATE_COLUMNS).parquet(table_path(root, table))
 
 
 def write_new_lake_table(df: DataFrame, root: str, table: str) -> None:

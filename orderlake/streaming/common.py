@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.schemas import LOAD_DATE_COLUMNS, lake_schema
-from orderlake.sources.lake import table_path
+from orderlake.sources.lake import append_lake, is_missing_path, read_lake, table_path
 
 
 def read_lake_stream(spark: SparkSession, root: str, table: str,
@@ -36,7 +37,14 @@ def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     With ``available_now`` the query processes what has arrived and stops, as a
     scheduled run does; otherwise it keeps running.
     """
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    def kept(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # handlers look at a batch several times
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(kept).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -56,25 +64,20 @@ def load_date_filter(dates: list[tuple[str, str, str]]):
     return cond
 
 
-def unwritten_rows(spark: SparkSession, rows: DataFrame, root: str, table: str,
-                   schema=None) -> DataFrame:
-    """Rows of a batch not yet in the target (as a multiset), reading only the batch's load dates.
+def append_once(spark: SparkSession, rows: DataFrame, batch_id: int, root: str, table: str) -> None:
+    """Append a batch's rows to a lake table, each as often as the batch holds it, tagged with the batch.
 
-    A batch replayed after a crash subtracts what its earlier attempt already
-    committed, so appending the result leaves each row exactly as many times as
-    it occurs in the batch, and nothing is ever deleted.
+    A batch replayed after a crash leaves out what its earlier attempt already
+    committed. Equal rows of other batches have other tags and all stay.
     """
-    from pyspark.errors import AnalysisException
-
-    from orderlake.sources.lake import is_missing_path, read_lake
-
+    tagged = rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
     dates = batch_load_dates(rows)
     if not dates:
-        return rows.limit(0)
+        return
     try:
-        present = read_lake(spark, root, table, schema).where(load_date_filter(dates))
+        written = read_lake(spark, root, table, tagged.schema).where(load_date_filter(dates) & (F.col("batch") == batch_id))
+        tagged = tagged.exceptAll(written.select(*tagged.columns))
     except AnalysisException as exc:
-        if is_missing_path(exc):
-            return rows
-        raise
-    return rows.exceptAll(present.select(*rows.columns))
+        if not is_missing_path(exc):
+            raise
+    append_lake(tagged, root, table)

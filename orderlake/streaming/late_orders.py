@@ -1,7 +1,8 @@
 """Flagging late orders: orders whose business date lies more than a week behind what was seen.
 
 The watermark of a load is the latest business date among all earlier loads,
-minus seven days. The job keeps one small state row per load date (its latest
+minus seven days. A business date after its own row's load date was misread or
+lies ahead, and does not move the watermark. The job keeps one small state row per load date (its latest
 business date), bounded by the calendar rather than the data. For each batch
 it merges the batch's per-load-date maxima into the state, derives each load
 date's watermark from the loads before it, and emits the batch's rows whose
@@ -39,11 +40,17 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
         raise
 
 
+def latest_dates(dated: DataFrame) -> DataFrame:
+    """Per load date, the latest business date that had been reached by then (NULL if none)."""
+    reached = F.when(F.col("business_date") <= F.col("load_date"), F.col("business_date"))
+    return dated.groupBy("load_date").agg(F.max(reached).alias("latest"))
+
+
 def flag_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_root: str, output: str) -> None:
     dated = (batch.select("id", parse_business_date("created_at").alias("business_date"),
                           load_date().alias("load_date"))
              .where(F.col("business_date").isNotNull()))
-    batch_max = dated.groupBy("load_date").agg(F.max("business_date").alias("latest"))
+    batch_max = latest_dates(dated)
     saved = _read(spark, state_root, STATE_SCHEMA)
     state = batch_max
     if saved is not None:
@@ -75,17 +82,3 @@ def start_late_orders(spark: SparkSession, landing_root: str, state_root: str, o
 
 def read_flags(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(FLAG_SCHEMA).parquet(output).select("id", "business_date", "load_date", "watermark")
-
-
-def late_orders(orders: DataFrame) -> DataFrame:
-    """The same flags computed in one batch job over all rows (for backfills and checks)."""
-    dated = (orders.select("id", parse_business_date("created_at").alias("business_date"),
-                           load_date().alias("load_date"))
-             .where(F.col("business_date").isNotNull()))
-    per_load = dated.groupBy("load_date").agg(F.max("business_date").alias("latest"))
-    earlier = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_load.select("load_date", F.date_sub(F.max("latest").over(earlier),
-                                                    WATERMARK_DELAY_DAYS).alias("watermark"))
-    return (dated.join(F.broadcast(marks), "load_date")
-            .where(F.col("business_date") < F.col("watermark"))
-            .select("id", "business_date", "load_date", "watermark"))

@@ -2,9 +2,9 @@
 
 Orders and payment lines arrive as two file streams, unioned into one tagged
 stream so they share one checkpoint. Each micro-batch appends its rows to
-accumulated copies partitioned by load date (rows as they stand, so repeated
-rows count as in the batch report; a replayed batch subtracts what its earlier
-attempt committed), finds the business dates it can change (dates of its
+accumulated copies partitioned by load date and tagged with the batch (rows as
+they stand, so repeated rows count as in the batch report; a replayed batch
+leaves out what its earlier attempt committed), finds the business dates it can change (dates of its
 orders, and of the already-known orders its payment lines belong to),
 recomputes the report only for those dates from the accumulated rows, and
 appends them to the report log tagged with the batch id. Readers take, per
@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.functions.dates import parse_business_date
-from orderlake.plans import reports as R
+from orderlake.plans.incremental_report import affected_dates, report_for_dates
 from orderlake.schemas import lake_schema
-from orderlake.sources.lake import append_lake, read_lake
-from orderlake.streaming.common import read_lake_stream, start_batches, unwritten_rows
+from orderlake.sources.lake import lake_exists, read_lake
+from orderlake.streaming.common import append_once, read_lake_stream, start_batches
 
 ORDER_COLUMNS = lake_schema("shop_orders").fieldNames()
 DETAIL_COLUMNS = lake_schema("order_detail").fieldNames()
@@ -40,38 +39,30 @@ def tagged_stream(spark: SparkSession, landing_root: str, max_files_per_trigger:
     return o.unionByName(d)
 
 
-def _append_batch_rows(spark: SparkSession, batch: DataFrame, state_root: str) -> None:
+def _append_batch_rows(spark: SparkSession, batch: DataFrame, batch_id: int, state_root: str) -> None:
     """Add this batch's orders and lines to the accumulated copies (replay-safe, append-only)."""
     for kind, table, field in (("order", "shop_orders", "o"), ("detail", "order_detail", "d")):
         rows = batch.where(F.col("kind") == kind).select(f"{field}.*")
-        new = unwritten_rows(spark, rows, state_root, table)
-        if new.limit(1).count() > 0:
-            append_lake(new, state_root, table)
+        append_once(spark, rows, batch_id, state_root, table)
 
 
 def update_report(spark: SparkSession, batch: DataFrame, batch_id: int, state_root: str, report_path: str,
                   product: DataFrame, inventory: DataFrame) -> None:
-    batch = batch.persist()
-    try:
-        _append_batch_rows(spark, batch, state_root)
-        orders = read_lake(spark, state_root, "shop_orders").select(*ORDER_COLUMNS)
-        details = read_lake(spark, state_root, "order_detail").select(*DETAIL_COLUMNS)
-        new_orders = batch.where(F.col("kind") == "order").select("o.*")
-        new_lines = batch.where(F.col("kind") == "detail").select(F.col("d.order_id").alias("order_id"))
-        touched_orders = orders.join(new_lines.distinct(), orders["id"] == new_lines["order_id"], "left_semi")
-        dates = (new_orders.unionByName(touched_orders)
-                 .select(parse_business_date("created_at").alias("business_date"))
-                 .where(F.col("business_date").isNotNull()).distinct())
-        # At most one row per calendar day: the dates this batch can change.
-        affected = [r[0] for r in dates.collect()]
-        if not affected:
-            return
-        dated = orders.where(parse_business_date("created_at").isin(affected))
-        report = R.revenue_by_business_date(dated, details, product, inventory)
-        (report.withColumn("batch", F.lit(batch_id).cast("bigint"))
+    new_orders = batch.where(F.col("kind") == "order").select("o.*")
+    new_lines = batch.where(F.col("kind") == "detail").select("d.*")
+    _append_batch_rows(spark, batch, batch_id, state_root)
+    orders, details = (_accumulated(spark, state_root, table) for table in ("shop_orders", "order_detail"))
+    dates = affected_dates(orders, new_orders, new_lines)
+    if dates:
+        (report_for_dates(orders, details, product, inventory, dates)
+         .withColumn("batch", F.lit(batch_id).cast("bigint"))
          .write.mode("append").partitionBy("business_date").parquet(report_path))
-    finally:
-        batch.unpersist()
+
+
+def _accumulated(spark: SparkSession, state_root: str, table: str) -> DataFrame:
+    if lake_exists(spark, state_root, table):
+        return read_lake(spark, state_root, table)
+    return spark.createDataFrame([], lake_schema(table))  # no batch has brought any yet
 
 
 def start_revenue(spark: SparkSession, landing_root: str, product: DataFrame, inventory: DataFrame,

@@ -13,9 +13,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.dates import load_date as load_date_of
+from orderlake.functions.hive_text import hive_text_lines
 from orderlake.operators.audits import union_all
 from orderlake.operators.cleaning import order_rejects
+from orderlake.plans import incremental_report as IR
 from orderlake.plans import ingest as I
+from orderlake.plans import order_amounts as OA
 from orderlake.plans import reports as R
 from orderlake.plans import seed as S
 from orderlake.schemas import (LAKE_TABLES, LOAD_DATE_COLUMNS, ORDER_REJECT_SCHEMA, REPORT_TABLES,
@@ -24,7 +28,8 @@ from orderlake.session import new_work_dir
 from orderlake.sources import catalog as C
 from orderlake.sources.csv_lines import csv_fields, surrogate_ids
 from orderlake.sources.csv_files import read_csv, write_csv
-from orderlake.sources.lake import (Lake, append_lake, lake_marks, read_lake, read_lake_partition)
+from orderlake.sources.lake import (Lake, append_lake, lake_files, lake_marks, read_lake, read_lake_file,
+                                    read_lake_partition)
 from orderlake.sources.rejects import read_snapshots, write_rejects
 
 SALE_DAY = "2023-04-10"
@@ -103,6 +108,16 @@ def lake_partition_scan(spark: SparkSession, lake_root: str, load_date: str = SA
     return read_lake_partition(spark, lake, "order_detail", load_date)
 
 
+def lake_file_scan(spark: SparkSession, lake_root: str, load_date: str = SALE_DAY) -> DataFrame:
+    """The first data file of one load date of the payment lines, with the load date that its folders name."""
+    lake = new_work_dir(spark, "lake")
+    append_lake(Lake(spark, lake_root).order_detail, lake, "order_detail")
+    first = lake_files(spark, lake, "order_detail", load_date).first()
+    if first is None:
+        return read_lake_partition(spark, lake, "order_detail", load_date)
+    return read_lake_file(spark, lake, "order_detail", first.file)
+
+
 def high_water_mark(spark: SparkSession, lake_root: str) -> DataFrame:
     """The largest id of each lake table (NULL when missing or empty)."""
     return lake_marks(spark, lake_root, LAKE_TABLES)
@@ -156,6 +171,36 @@ def report_publish(spark: SparkSession, lake_root: str) -> DataFrame:
     return spark.table(table)
 
 
+def report_hive_text(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The corrected reports of the sale day and the next day as a table of Hive text lines."""
+    inputs = [Lake(spark, lake_root).table(t) for t in REPORT_TABLES]
+    table, location = _publish_demo_table(spark, "hive-text")
+    for day in (SALE_DAY, NEXT_DAY):
+        lines = hive_text_lines(R.daily_gross_revenue_corrected(*inputs, day), LOAD_DATE_COLUMNS)
+        C.publish_partition(spark, lines, table, day, "replace", location, file_format="text")
+    return spark.table(table)
+
+
+def report_refresh_after_load(spark: SparkSession, lake_root: str, load_date: str = NEXT_DAY) -> DataFrame:
+    """The per-date report published as before a load, then refreshed; the rows of the dates that changed."""
+    table, location = _publish_demo_table(spark, "refresh")
+    before = _dt.date.fromisoformat(load_date) - _dt.timedelta(days=1)
+    IR.backfill_report(spark, lake_root, table, before, location)
+    return IR.refresh_report(spark, lake_root, table, load_date)
+
+
+def order_amounts_by_date(spark: SparkSession, lake_root: str, single_loads: int = 3) -> DataFrame:
+    """Orders with their amounts by business date, built from early loads and brought up to date by the last ones."""
+    table, location = _publish_demo_table(spark, "order-amounts")
+    loads = [Lake(spark, lake_root).table(t).select(load_date_of().alias("d")) for t in ("shop_orders", "order_detail")]
+    dates = sorted(r.d for r in union_all(loads).distinct().collect())  # one row per load date
+    first = max(0, len(dates) - single_loads - 1)
+    OA.build_amounts(spark, lake_root, table, dates[first] if dates else SALE_DAY, location)
+    for day in dates[first + 1:]:
+        OA.take_in_load(spark, lake_root, table, day)
+    return spark.table(table).select("order_id", "product_id", "quantity", "business_date", "lines", "amount")
+
+
 def error_sink(spark: SparkSession, lake_root: str) -> DataFrame:
     """Order rejects written for the sale day, the next day and the sale day again; the dataset."""
     rejects = order_rejects(Lake(spark, lake_root).shop_orders)

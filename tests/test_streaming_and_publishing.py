@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from orderlake.operators.cleaning import order_rejects
 from orderlake.plans import reports as R
 from orderlake.plans import seed as S
-from orderlake.schemas import LOAD_DATE_COLUMNS, REPORT_TABLES
-from orderlake.sources.lake import Lake
-from orderlake.streaming.late_orders import late_orders
-from orderlake.views import loading, reports, streaming
+from orderlake.schemas import LOAD_DATE_COLUMNS, REPORT_TABLES, lake_schema
+from orderlake.session import new_work_dir
+from orderlake.sources.lake import Lake, append_lake
+from orderlake.streaming.quarantine import divert_batch, read_rejects, start_quarantine
+from orderlake.streaming.revenue import read_report, start_revenue
+from orderlake.views import loading, streaming
 
 
 def same(a, b) -> bool:
@@ -21,16 +23,29 @@ def test_streaming_ingest_appends_each_distinct_row_once(spark, small):
     assert same(streaming.streaming_ingest(spark, small), Lake(spark, small).shop_orders.distinct())
 
 
-def test_streaming_quarantine_equals_batch(spark, small):
-    assert same(streaming.streaming_quarantine(spark, small), reports.order_quarantine_corrected(spark, small))
-
-
-def test_streaming_revenue_equals_backfill(spark, small):
-    assert same(streaming.streaming_daily_revenue(spark, small), reports.revenue_by_business_date(spark, small))
-
-
-def test_streaming_late_orders_equal_batch(spark, small):
-    assert same(streaming.streaming_late_orders(spark, small), late_orders(Lake(spark, small).shop_orders))
+def test_equal_rows_in_different_batches_all_survive(spark):
+    work = new_work_dir(spark, "test-batches")
+    orders = [(1, 7, 2, "2023-04-01", "2023", "04", "01"), (2, None, 1, "2023-04-01", "2023", "04", "01")]
+    lines = [(1, 1, 5, 100, "card", "Dollar", "2023", "04", "01")]
+    for _ in range(2):  # the same load twice, in files of their own
+        append_lake(spark.createDataFrame(orders, lake_schema("shop_orders")), f"{work}/landing", "shop_orders")
+        append_lake(spark.createDataFrame(lines, lake_schema("order_detail")), f"{work}/landing", "order_detail")
+    start_quarantine(spark, f"{work}/landing", f"{work}/rejects", f"{work}/c1", max_files_per_trigger=1).awaitTermination()
+    assert [r.id for r in read_rejects(spark, f"{work}/rejects").collect()] == [2, 2]
+
+    product = spark.createDataFrame([(7, "A", "B", "C", 3)], "id long, Make string, Model string, Category string, inventory_id int")
+    inventory = spark.createDataFrame([(3, 10)], "id long, quantity int")
+    start_revenue(spark, f"{work}/landing", product, inventory, f"{work}/state", f"{work}/report", f"{work}/c2",
+                  max_files_per_trigger=1).awaitTermination()
+    assert [(r.Sales, int(r.Revenue)) for r in read_report(spark, f"{work}/report").collect()] == [(4, 400)]
+
+
+def test_a_replayed_batch_adds_nothing(spark):
+    work = new_work_dir(spark, "test-replay")
+    batch = spark.createDataFrame([(2, None, 1, "2023-04-01", "2023", "04", "01")] * 2, lake_schema("shop_orders"))
+    for batch_id in (0, 0, 1):
+        divert_batch(spark, batch, batch_id, work, None)
+    assert read_rejects(spark, work).count() == 4
 
 
 def test_rerun_replaces_the_day(spark, small):
