@@ -23,7 +23,7 @@ from orderlake.plans import order_amounts as OA
 from orderlake.plans import reports as R
 from orderlake.plans import seed as S
 from orderlake.schemas import (LAKE_TABLES, LOAD_DATE_COLUMNS, ORDER_REJECT_SCHEMA, REPORT_TABLES,
-                               lake_schema)
+                               source_schema)
 from orderlake.session import new_work_dir
 from orderlake.sources import catalog as C
 from orderlake.sources.csv_lines import csv_fields, surrogate_ids
@@ -65,10 +65,10 @@ def seed_load_to_report(spark: SparkSession, lake_root: str, run_date: str = SAL
     lines = _lines(spark, lake_root)
     work = new_work_dir(spark, "seed-to-report")
     lake = f"{work}/lake"
+    S.load_seed(lines, f"{work}/seed")
     for table in REPORT_TABLES:
-        loaded, _ = S.load_table(lines, table)
-        source = loaded.select(*[c for c in lake_schema(table).fieldNames() if c not in LOAD_DATE_COLUMNS])
-        I.ingest(spark, source, lake, table, run_date)
+        I.ingest(spark, spark.read.schema(source_schema(table)).parquet(f"{work}/seed/{table}.parquet"), lake, table,
+                 run_date)
     report = R.daily_gross_revenue_corrected(*[read_lake(spark, lake, t) for t in REPORT_TABLES], run_date)
     database = f"orderlake_{uuid.uuid4().hex[:12]}"
     C.ensure_database(spark, database, f"{work}/catalog")

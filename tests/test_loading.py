@@ -82,7 +82,7 @@ def test_surrogate_ids_across_blocks(spark):
 
 def test_seed_summary_and_load(spark, small):
     lines = spark.read.parquet(f"{small}/csv_lines.parquet")
-    summary = S.seed_summary(lines).collect()
+    summary = S.seed_summary({t: S.typed_rows(lines, t) for t in S.CSV_FILES.values()}).collect()
     assert summary and all(r.lines == r.loaded + r.rejected for r in summary)
     target = new_work_dir(spark, "test-seed")
     S.load_seed(lines, target)

@@ -76,3 +76,11 @@ def test_seed_files_need_their_header(spark):
         with pytest.raises(ValueError, match="b/inventory.csv: .*quantity"):
             S.load_seed(lines(header, "2,6"), new_work_dir(spark, "test-seed"))
     assert not S.coerce_types(lines("id,quantity", "2,-3.0"), "inventory").first().ok
+
+
+def test_seed_loading_accepts_a_sign_before_whole_decimals(spark):
+    rows = spark.createDataFrame([("inventory.csv", i, t) for i, t in enumerate(["id,quantity", "2,-3.0", ",+4", "5,3.5"], 1)],
+                                 "file string, line_no long, line string")
+    loaded, rejected = S.load_table(rows, "inventory")
+    assert sorted((r.id, r.quantity) for r in loaded.collect()) == [(2, -3), (3, 4)]
+    assert [(r.line_no, r.reason) for r in rejected.collect()] == [(4, "bad_quantity")]
