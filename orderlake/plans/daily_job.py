@@ -2,7 +2,8 @@
 
 Steps, in order: validate the run date (before anything is written), read the
 four lake tables with declared schemas, compute the report of the chosen
-profile, create the report database if missing, publish the run date's
+profile, check it (``corrected``: the results are kept beside the rejects, and
+with ``--strict`` a failed check stops the run before readers see anything), create the report database if missing, publish the run date's
 partition (``compat`` appends, ``corrected`` replaces), then write that run's
 rejects (``compat``: incomplete orders with attached payment lines appended
 to one dataset; ``corrected``: order and payment-line snapshots for the run).
@@ -22,6 +23,7 @@ from orderlake.functions.dates import to_date_value
 from orderlake.operators.cleaning import detail_rejects, filter_incomplete, order_rejects
 from orderlake.operators.joins import attach_details
 from orderlake.plans import reports as R
+from orderlake.session import stored
 from orderlake.sources.catalog import check_name, ensure_database, publish_partition
 from orderlake.sources.lake import Lake
 from orderlake.sources.rejects import append_rejects, replace_run_snapshot
@@ -41,9 +43,22 @@ def compat_order_errors(orders: DataFrame, details: DataFrame) -> DataFrame:
                          *[F.col("d_" + c).alias(c) for c in detail_columns])
 
 
+def check_report(report: DataFrame, inputs: list[DataFrame], day: _dt.date, errors: str, strict: bool = False) -> None:
+    """Keep the results of the corrected report's checks as the run's ``report_checks``.
+
+    Repeated product or stock rows fail the total of sales; only a ``strict`` run
+    raises for that or any other failure.
+    """
+    checks = stored(R.validate_report(report, *inputs, day), "report-checks")
+    replace_run_snapshot(checks, f"{errors}/report_checks", day)
+    failed = checks.where(~F.col("passed")).collect()  # at most one row per check
+    if failed and strict:
+        raise ValueError(f"report of {day} fails: " + ", ".join(f"{r.check_name} ({r.failures})" for r in failed))
+
+
 def run_daily_report(spark: SparkSession, lake_root: str, run_date: str | _dt.date, errors_root: str,
                      profile: str = R.CORRECTED, table: str | None = None,
-                     table_location: str | None = None) -> DataFrame:
+                     table_location: str | None = None, strict: bool = False) -> DataFrame:
     """Publish one day's report and its rejects; returns the published partition."""
     day = to_date_value(run_date)
     if profile not in R.PROFILES:
@@ -54,6 +69,9 @@ def run_daily_report(spark: SparkSession, lake_root: str, run_date: str | _dt.da
     lake = Lake(spark, lake_root)
     orders, details, product, inventory = lake.shop_orders, lake.order_detail, lake.product, lake.inventory
     report = R.daily_report(orders, details, product, inventory, day, profile)
+    if profile == R.CORRECTED:
+        report = stored(report, "daily-report")
+        check_report(report, [orders, details, product, inventory], day, errors_root.rstrip("/"), strict)
     # NULLs in the order inputs are counted while the rejects are written, a pass that reads
     # every order row anyway; observing the report's input instead would stop its day filter
     # from reaching the Parquet scan.
@@ -87,10 +105,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--errors", required=True, help="root folder of the error datasets")
     parser.add_argument("--profile", default=R.CORRECTED, choices=R.PROFILES)
     parser.add_argument("--table", help="catalog table; by default one for each profile")
+    parser.add_argument("--strict", action="store_true", help="publish nothing if a check of the report fails")
     args = parser.parse_args(argv)
     to_date_value(args.exe_date)  # a missing or invalid date fails before the session starts
     spark = build_session("orderlake-daily-report")
-    rows = run_daily_report(spark, args.lake, args.exe_date, args.errors, args.profile, args.table)
+    rows = run_daily_report(spark, args.lake, args.exe_date, args.errors, args.profile, args.table,
+                            strict=args.strict)
     print(f"published {rows.count()} rows for {args.exe_date}; input NULLs: {last_null_counts}")
 
 

@@ -128,7 +128,7 @@ def write_new_lake_table(df: DataFrame, root: str, table: str) -> None:
     that readers then switch to, instead of deleting the old files in place.
     """
     check_lake_columns(df)
-    df.write.mode("errorifexists").partitionBy(*LOAD_DATE_COLUMNS).parquet(table_path(root, table))
+    df.hint("rebalance", *LOAD_DATE_COLUMNS).write.mode("errorifexists").partitionBy(*LOAD_DATE_COLUMNS).parquet(table_path(root, table))
 
 
 class Lake:

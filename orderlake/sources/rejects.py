@@ -58,23 +58,16 @@ def write_rejects(rows: DataFrame, path: str, run_date: str | _dt.date, mode: st
         raise ValueError("mode must be 'append' or 'replace'")
 
 
-def current_versions(spark: SparkSession, path: str) -> list[tuple[_dt.date, str]]:
-    """The newest recorded version of every run date (one small row per run)."""
+def read_snapshots(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Every run's current snapshot, with ``run_date`` (DATE) first."""
+    columns = [f.name for f in schema.fields]
     try:
         manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(_manifest(path))
     except AnalysisException as exc:
         if is_missing_path(exc):
-            return []
+            return spark.createDataFrame([], StructType([MANIFEST_SCHEMA["run_date"], *schema.fields]))
         raise
-    return [(r.run_date, r.version) for r in manifest.groupBy("run_date").agg(F.max("version").alias("version")).collect()]
-
-
-def read_snapshots(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Every run's current snapshot, with ``run_date`` (DATE) first."""
-    columns = [f.name for f in schema.fields]
-    out = spark.createDataFrame([], StructType([StructField("run_date", DateType(), True), *schema.fields]))
-    for day, version in current_versions(spark, path):
-        folder = f"{path.rstrip('/')}/run_date={day.isoformat()}/version={version}"
-        out = out.unionByName(spark.read.schema(schema).parquet(folder)
-                              .select(F.lit(day).alias("run_date"), *columns))
-    return out
+    # One row per run; as a broadcast it also keeps older versions' folders from being read.
+    current = F.broadcast(manifest.groupBy("run_date").agg(F.max("version").alias("version")))
+    snapshots = spark.read.schema(StructType([*schema.fields, *MANIFEST_SCHEMA.fields])).parquet(path)
+    return snapshots.join(current, ["run_date", "version"]).select("run_date", *columns)

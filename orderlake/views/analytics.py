@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import dedup, sales
-from orderlake.sources.lake import Lake
+from orderlake.session import new_work_dir, stored
+from orderlake.sources.lake import Lake, read_lake, write_new_lake_table
 
 SALE_DAY = "2023-04-10"
 
@@ -57,8 +58,10 @@ def user_latest_address(spark: SparkSession, lake_root: str) -> DataFrame:
 
 
 def lake_dedup(spark: SparkSession, lake_root: str, table: str = "shop_orders") -> DataFrame:
-    """A lake table reduced to one row per id, the earliest load winning."""
-    return dedup.lake_dedup(Lake(spark, lake_root).table(table))
+    """A lake table rewritten with one row per id, the earliest load winning; the new table."""
+    target = new_work_dir(spark, "deduplicated")
+    write_new_lake_table(dedup.lake_dedup(Lake(spark, lake_root).table(table)), target, table)
+    return read_lake(spark, target, table)
 
 
 def lake_as_of(spark: SparkSession, lake_root: str, as_of: str = SALE_DAY,
@@ -68,8 +71,8 @@ def lake_as_of(spark: SparkSession, lake_root: str, as_of: str = SALE_DAY,
 
 
 def user_dimension_upsert(spark: SparkSession, lake_root: str, cut: str = SALE_DAY) -> DataFrame:
-    """The user dimension up to a cut date merged with the accounts loaded after it."""
-    return dedup.user_dimension_upsert(Lake(spark, lake_root).user_account, cut)
+    """The user dimension up to a cut date merged with the accounts loaded after it, as a new table."""
+    return stored(dedup.user_dimension_upsert(Lake(spark, lake_root).user_account, cut), "user-dimension")
 
 
 def revenue_by_country(spark: SparkSession, lake_root: str) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from orderlake.plans import daily_job
-from orderlake.schemas import DETAIL_REJECT_SCHEMA, ORDER_REJECT_SCHEMA
+from orderlake.plans import reports as R
+from orderlake.schemas import DETAIL_REJECT_SCHEMA, ORDER_REJECT_SCHEMA, REPORT_TABLES
 from orderlake.session import new_work_dir
+from orderlake.sources.lake import Lake
 from orderlake.sources.rejects import read_snapshots
 from orderlake.views import reports
 
@@ -45,3 +49,17 @@ def test_compat_job_appends(spark, small):
     assert errors.count() == 2 * reports.order_quarantine(spark, small).count()
     assert "id" not in errors.columns and errors.where(F.col("quantity").isNotNull()
                                                        & F.col("created_at").isNotNull()).count() == 0
+
+
+def test_checks_are_kept_and_a_strict_run_refuses(spark, small):
+    lake = Lake(spark, small)
+    inputs = [lake.shop_orders, lake.order_detail, lake.product.dropDuplicates(["id"]), lake.inventory.dropDuplicates(["id"])]
+    day, errors = dt.date(2023, 4, 10), new_work_dir(spark, "test-checks")
+    report = R.daily_gross_revenue_corrected(*inputs, day)
+    daily_job.check_report(report, inputs, day, errors, strict=True)
+    wrong = report.withColumn("Sales", F.col("Sales") + 1)
+    with pytest.raises(ValueError, match="sales_total"):
+        daily_job.check_report(wrong, inputs, day, errors, strict=True)
+    daily_job.check_report(wrong, inputs, day, errors)
+    kept = read_snapshots(spark, f"{errors}/report_checks", R.validate_report(report, *inputs, day).schema)
+    assert {r.check_name for r in kept.collect() if not r.passed} == {"sales_total"} and kept.count() == 4
