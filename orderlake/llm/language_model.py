@@ -107,6 +107,17 @@ def _ranges(grams: np.ndarray, parts: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(grams, np.array(edges, np.uint64)), [len(grams)]]).astype(np.int64)
 
 
+def _count_bytes(counts: np.ndarray) -> bytes:
+    """Counts in 32 bits each, or 64 where one needs them; the first byte says which."""
+    width = 4 if counts.max(initial=0) < 2 ** 32 else 8
+    return bytes([width]) + counts.astype(f"<u{width}").tobytes()
+
+
+def _counts(packed: list[bytes]) -> np.ndarray:
+    """The counts of all packed rows."""
+    return np.concatenate([np.frombuffer(p, f"<u{p[0]}", offset=1) for p in packed])
+
+
 def _packed(block: int, grams: np.ndarray, counts: np.ndarray, parts: int) -> pa.Table:
     """Sorted grams and their counts as one row per range of hashes.
 
@@ -119,15 +130,14 @@ def _packed(block: int, grams: np.ndarray, counts: np.ndarray, parts: int) -> pa
                      "block": pa.array([block] * len(held), pa.int64()),
                      "grams": pa.array([grams[own].view(np.uint8).reshape(-1, 8).T.tobytes() for _, own in held],
                                        pa.binary()),
-                     "counts": pa.array([counts[own].astype(np.uint32).tobytes() for _, own in held], pa.binary())})
+                     "counts": pa.array([_count_bytes(counts[own]) for _, own in held], pa.binary())})
 
 
 def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All grams and counts of packed rows, and where each row's end."""
     grams = [np.ascontiguousarray(np.frombuffer(g, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
              for g in table.column("grams").to_pylist()]
-    return (np.concatenate(grams), np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32),
-            np.cumsum([len(g) for g in grams]))
+    return np.concatenate(grams), _counts(table.column("counts").to_pylist()), np.cumsum([len(g) for g in grams])
 
 
 def _added_up(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -190,15 +200,14 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
         """For each block's grams, in its order, how often other blocks have them."""
         grams, counts, ends = _unpacked(table)
         _, totals, places = _added_up(grams, counts)
-        others = np.split((totals[places] - counts).astype(np.uint32), ends[:-1])
+        others = np.split(totals[places] - counts.astype(np.int64), ends[:-1])
         return pa.table({"part": table.column("part"), "block": table.column("block"),
-                         "others": pa.array([o.tobytes() for o in others], pa.binary())})
+                         "others": pa.array([_count_bytes(o) for o in others], pa.binary())})
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         starts, follows, grams, trained = grams_of(table)
         _, totals, places = _added_up(grams, trained)
-        others = b"".join(answers.sort_by("part").column("others").to_pylist())
-        counts = (totals + np.frombuffer(others, np.uint32))[places]
+        counts = (totals + _counts(answers.sort_by("part").column("others").to_pylist()).astype(np.int64))[places]
         word, pair = counts[:len(follows)], np.zeros(len(follows))
         pair[follows] = counts[len(follows):]
         before = np.where(follows, np.roll(word, 1), 0)  # an unknown word leads to the root

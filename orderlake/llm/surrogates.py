@@ -198,9 +198,10 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
         F.col("kind") == "credential", F.concat("head", "alias")).when(
         F.col("kind").endswith("name"), F.when(F.col("body") == F.upper("body"), F.upper("alias"))
         .otherwise(F.initcap("alias"))).otherwise(F.concat("head", _written_like(F.col("body"), F.col("alias")), "tail"))
-    found = (mentions.join(aliases, ["kind", "plain"])
-             .groupBy("h1", "h2").agg(F.first("repeated").alias("repeated"), F.array_sort(F.collect_set(F.struct("position", surrogate.alias("surrogate"))))
-                                      .alias("surrogates")))
+    # Stored, so that the join below deals both sides anew and can split a text that very many rows hold.
+    found = stored(mentions.join(aliases, ["kind", "plain"]).groupBy("h1", "h2").agg(
+        F.first("repeated").alias("repeated"),
+        F.array_sort(F.collect_set(F.struct("position", surrogate.alias("surrogate")))).alias("surrogates")), "surrogates")
     pieces = F.split(text, F.concat(F.lit(ANY), F.col("repeated")))
     joined = F.array_join(F.zip_with(pieces, "surrogates", lambda piece, s: F.concat(
         piece, F.coalesce(s["surrogate"], F.lit("")))), "")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderlake.llm import language_model
@@ -37,3 +39,11 @@ def test_without_training_texts_scores_are_finite(spark):
     found = scores(spark, ["some words", "", "w" * 5000], [])
     assert found["w" * 5000] < found["some words"] < found[""] < 0
     assert found["w" * 5000] > -float("inf") and found[""] == pytest.approx(-2.4, abs=0.1)
+
+
+def test_counts_beyond_32_bits_are_kept():
+    grams = np.array([3, 2 ** 63, 2 ** 64 - 1], np.uint64)
+    blocks = [language_model._packed(i, grams, np.array(counts), 2) for i, counts in enumerate([[7, 5 * 10 ** 9, 1], [1, 2, 3]])]
+    found, counts, _ = language_model._unpacked(pa.concat_tables(blocks))
+    distinct, totals, _ = language_model._added_up(found, counts)
+    assert distinct.tolist() == grams.tolist() and totals.tolist() == [8, 5 * 10 ** 9 + 2, 4]
