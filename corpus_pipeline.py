@@ -15,8 +15,10 @@ from orderlake.session import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; text unlike any of them goes."""
+    """Documents in a language that the labelled ones teach; text unlike any of them goes. All stay if none is labelled."""
     model = language_id.fit(docs)
+    if not model.languages:
+        return docs
     return docs.where(~language_id.predict(model, F.col("text")).getField("rejected"))
 
 
