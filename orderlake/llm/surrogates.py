@@ -205,7 +205,7 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
     pieces = F.split(text, F.concat(F.lit(ANY), F.col("repeated")))
     joined = F.array_join(F.zip_with(pieces, "surrogates", lambda piece, s: F.concat(
         piece, F.coalesce(s["surrogate"], F.lit("")))), "")
-    return rows.join(found, ["h1", "h2"], "left").select(
+    return rows.join(found.hint("merge"), ["h1", "h2"], "left").select(
         "doc", F.when(F.col("surrogates").isNull(), text).otherwise(joined).alias("safe"),
         F.coalesce(F.size("surrogates"), F.lit(0)).cast("bigint").alias("n_replaced"))
 
