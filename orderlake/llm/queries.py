@@ -88,7 +88,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Log-probability of every document under a bigram model learned from six sevenths of them."""
+    """Log-probability of every document under a trigram model learned from six sevenths of them."""
     scored = language_model.score_texts(table(spark, folder, "documents"),
                                         training="crc32(cast(doc_id as string)) % 7 != 2")
     return scored.select(F.col("id").alias("doc_id"), (~F.col("trained")).alias("held_out"), "n_tokens", "n_known",
