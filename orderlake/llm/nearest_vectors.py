@@ -7,9 +7,10 @@ than what it has found. ``relax`` multiplies the distance a half must beat: one
 is exact, smaller values skip more and may miss neighbours. Distances are those
 of unit vectors, which order like the cosine.
 
-Queries visit every shard in blocks, so a task holds one shard and one block;
-the nearest of each shard then meet per query. Scores are computed from the
-original vectors in double precision.
+A task reads a shard's vectors, builds the tree once, and then lets the queries
+stream through it in blocks: each vector is shuffled once, and a task holds one
+shard and one block. Each shard's nearest then meet per query. Scores are
+computed from the original vectors in double precision.
 
 Defined cases: vectors that are null, empty or zero, or hold null or non-finite
 components, take no part on either side; equal scores are ordered by id; equal
@@ -19,6 +20,8 @@ an empty table gives an empty result. All vectors must have one length.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -112,22 +115,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, relax: float = 1
         return rows.select(F.col(id_col).cast("bigint").alias("id"), vector.alias("vector")).where(
             F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
 
-    stored_rows, asked = usable(vectors), usable(queries)
-    shards, blocks = stored_rows.count() // shard_rows + 1, asked.count() // block_rows + 1
-    dealt = stored_rows.select("*", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"),
-                               F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    sent = asked.select("*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
-                        F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"))
-
-    def search(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        if not len(shard) or not len(block):
-            return pd.DataFrame({"query_id": [], "id": [], "score": []}).astype(
-                {"query_id": "int64", "id": "int64", "score": "float64"})
+    held = usable(vectors)
+    shards = held.count() // shard_rows + 1
+    dealt = held.select("*", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"))
+    sent = usable(queries).select("*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
+                                  F.lit(True).alias("asks"))
+
+    def indexed(parts: list[pd.DataFrame]) -> tuple[np.ndarray, np.ndarray, VantagePointTree]:
+        shard = pd.concat(parts)
         ids, held = shard["id"].to_numpy(), np.stack(shard["vector"].to_list())
         rows = _first_of_equals(ids, held, k + 1)
-        ids, held = ids[rows], held[rows]
+        return ids[rows], held[rows], VantagePointTree(_unit(held[rows]))
+
+    def search(block: pd.DataFrame, ids: np.ndarray, held: np.ndarray, tree: VantagePointTree) -> pd.DataFrame:
         wanted, vectors = block["id"].to_numpy(), np.stack(block["vector"].to_list())
-        asked, found = VantagePointTree(_unit(held)).search(_unit(vectors), k + 1, relax)
+        asked, found = tree.search(_unit(vectors), k + 1, relax)
         other = ids[found] != wanted[asked]
         asked, found = asked[other], found[other]
         pairs = pd.DataFrame({"query": asked, "query_id": wanted[asked], "id": ids[found],
@@ -135,8 +137,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, relax: float = 1
         pairs = pairs.sort_values(["score", "id"], ascending=[False, True])
         return pairs[pairs.groupby("query").cumcount() < k][["query_id", "id", "score"]]
 
-    found = dealt.groupBy("shard", "block").cogroup(sent.groupBy("shard", "block")).applyInPandas(
-        search, "query_id bigint, id bigint, score double")
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each shard's vectors come first, then all queries."""
+        current, parts, index = None, [], None
+        for batch in batches:
+            for (shard, asks), rows in batch.groupby(["shard", "asks"], sort=False):
+                if shard != current:
+                    current, parts, index = shard, [], None
+                if not asks:
+                    parts.append(rows)
+                    continue
+                if parts:
+                    index, parts = indexed(parts), []
+                if index:
+                    yield from (search(rows[i:i + block_rows], *index) for i in range(0, len(rows), block_rows))
+
+    found = (dealt.unionByName(sent).repartition("shard").sortWithinPartitions("shard", "asks")
+             .mapInPandas(run, "query_id bigint, id bigint, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "id", "score"))
