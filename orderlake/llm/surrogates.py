@@ -1,8 +1,10 @@
 """Replacing personal data and credentials with keyed surrogates of the same kind.
 
-Detected: email addresses, phone numbers, IP addresses, card numbers,
-credentials, and names that follow a title, also where the same text repeats
-them without one. A surrogate is derived from the
+Detected: email addresses, phone numbers, IP addresses of both versions, card and
+US social security numbers, credentials (by the keyword before them or by a known
+form), and names that follow a title, also where the same text repeats them
+without one. Names that no title introduces anywhere in a text are not found.
+After a keyword, words and calls of program code are no credentials. A surrogate is derived from the
 entity and a secret key, so the same entity gets the same surrogate in every
 document and run, and nobody without the key can tell which. It keeps type and
 format: punctuation and letter case stay, digits become digits, card numbers
@@ -38,15 +40,25 @@ TITLE = rf"\b(?:{TITLES})\.? "
 # What precedes a secret: a keyword in any case, with or without a prefix or suffix, and a sign. Java bounds its length.
 GIVEN = (r"(?i:password|passwd|passphrase|pwd|token|secret|(?:api|access|private)[_-]?key)(?:[_-][\w-]{1,30})?"
          r"[\"']? {0,2}[=:] {0,2}[\"']?")
+# How keys of well-known services start.
+KEY_MARKS = "gh[pousr]_|github_pat_|[prs]k_(?:live|test)_|sk-|glpat-|xox[abeprs]-|AIza"
+OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+GROUP = r"[\da-fA-F]{1,4}"
 PATTERNS = {
-    # A secret goes up to its closing quote, or else up to white space but for punctuation at its end.
+    # A secret goes up to its closing quote, or else up to white space but for punctuation at its end. Without quotes
+    # it has a digit, or follows its equals sign at once, and is no call.
     "credential": r"\bAKIA[0-9A-Z]{16}\b"
+                  rf"|(?:{KEY_MARKS})(?=[\w-]*\d)[\w-]{{16,}}"
+                  r"|(?<=\b[Bb]earer )(?=\S*\d)[\w.~+/-]{16,}=*"
                   rf"|(?<=[=:] {{0,2}}[\"']?)(?=[^\s\"'])(?<={GIVEN})(?:"
                   r"(?<=\")(?=(?:[^\p{L}\d\"\n]{0,9}[\p{L}\d]){6})[^\"\n]+(?=\")"
                   r"|(?<=')(?=(?:[^\p{L}\d'\n]{0,9}[\p{L}\d]){6})[^'\n]+(?=')"
-                  r"|(?=(?:[^\p{L}\d\s]{0,9}[\p{L}\d]){6})\S+[^\s\"'.,;:!?)\]}>])",
+                  r"|(?=(?:[^\p{L}\d\s]{0,9}[\p{L}\d]){6})(?:(?<=\w=)|(?=\S*\d))(?![\p{L}_][\w.]*\()"
+                  r"\S+[^\s\"'.,;:!?)\]}>])",
     "email": r"[\w.+-]{1,254}+@[\w-]{1,63}(?:\.[\w-]{1,63})+",
-    "ip": r"\b\d{1,3}(?:\.\d{1,3}){3}\b",
+    "ip": rf"(?<!\b(?i:version|release|build) )\b{OCTET}(?:\.{OCTET}){{3}}\b",
+    "ipv6": rf"(?<![\w:])(?=[\da-fA-F:]*\d)(?:(?:{GROUP}:){{7}}{GROUP}|(?:{GROUP}:){{1,6}}(?::{GROUP}){{1,6}})(?![\w:])",
+    "social security": r"(?<!-)\b(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}\b(?!-)",
     "card": r"\b\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}\b",
     # North American numbers, with and without separators; any grouping after a plus sign or a leading zero. No dates.
     "phone": r"(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\b\d{3}[ .-])\d{3}[ .-]\d{4}\b|\b[2-9]\d\d[2-9]\d{6}\b"
@@ -61,10 +73,13 @@ REPEATED = r"|(?<![\p{L}\d'’-])(?:%s)(?![\p{L}\d]|['’-]\p{Lu})"
 NEAR = 100  # characters before an entity that tell its type
 # What of an entity stays: a phone number's country code, a card's first digit, an access key's mark, a top-level domain.
 COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
-KEPT_HEADS = {"phone": rf"^(?:{COUNTRY}|\(?0+)", "card": r"^\d", "credential": r"^AKIA(?=[0-9A-Z]{16}$)"}
+KEPT_HEADS = {"phone": rf"^(?:{COUNTRY}|\(?0+)", "card": r"^\d",
+              "credential": rf"^(?:AKIA(?=[0-9A-Z]{{16}}$)|(?:{KEY_MARKS})(?=[\w-]{{8,}}$))"}
 KEPT_TAIL = r"\.\p{L}+$"
 SYLLABLES = {"latin": "ba de fi go lu ma ne ri so tu va we jo ka li mo".split(),
-             "cyrillic": "ба де фи го лу ма не ри со ту ва зе жо ка ли мо".split()}
+             "cyrillic": "ба де фи го лу ма не ри со ту ва зе жо ка ли мо".split(),
+             "greek": "βα δε φι γο λυ μα νε ρι σο τυ πα ζε θο κα λι μο".split()}
+ENDINGS = {"latin": ("na", "n", "r"), "cyrillic": ("на", "н", "р"), "greek": ("να", "ν", "ρ")}  # female, male, surname
 
 
 def _kind(entity: Column, before: Column, after: Column) -> Column:
@@ -73,7 +88,7 @@ def _kind(entity: Column, before: Column, after: Column) -> Column:
         before.rlike(rf"(?:{MALE_TITLES})\.? $") & (after == " "), "male name").otherwise("surname")
     secret = before.rlike(f"{GIVEN}$") & (~entity.contains(" ") | before.rlike("[\"']$"))
     kind = F.when(secret, "credential").when(entity.rlike(f"^(?:{PATTERNS['email']})$"), "email")
-    for name in ("ip", "card", "phone"):
+    for name in ("ip", "ipv6", "social security", "card", "phone"):
         kind = kind.when(entity.rlike(f"^(?:{PATTERNS[name]})$"), name)
     return kind.when(before.rlike(TITLE + f"(?:{NAME} )?$") | ((before == " ") & entity.rlike(f"^{NAME}$")),
                      named).otherwise("credential")
@@ -131,22 +146,25 @@ def _alias(kind: Column, plain: Column, attempt: Column, key: str) -> Column:
     """
     message = F.concat_ws("|", F.lit(key), kind, plain, attempt.cast("string"))
     digest = F.sha2(F.concat(F.lit(key), F.sha2(message, 512)), 512)
+    hexadecimal = (kind == "ipv6") | plain.rlike(r"^(?:[\da-f-]{16,}|[\dA-F-]{16,})$")
+    letter = lambda i: F.when(hexadecimal, _pick("abcdef", _byte(digest, i))).otherwise(
+        _pick("abcdefghijklmnopqrstuvwxyz", _byte(digest, i)))
     mixed = F.array_join(F.transform(F.split(plain, ""), lambda c, i: F.when(
         c.rlike("[0-9]"), _pick("0123456789", _byte(digest, i))).when(
-        c.rlike(r"\p{Lu}"), _pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", _byte(digest, i))).when(
-        c.rlike(r"\p{L}"), _pick("abcdefghijklmnopqrstuvwxyz", _byte(digest, i))).otherwise(c)), "")
+        c.rlike(r"\p{Lu}"), F.upper(letter(i))).when(c.rlike(r"\p{L}"), letter(i)).otherwise(c)), "")
     number = F.substring(mixed, F.lit(1), F.length(mixed) - 1)
     octets = F.array_join(F.transform(F.split(plain, r"\."), lambda _, i: (_byte(digest, i) % 254 + 1).cast("string")),
                           ".")
     counted = F.sequence(F.lit(0), attempt + 2)
 
-    def name(script: str, female: str, male: str) -> Column:
+    def name(script: str) -> Column:
+        female, male, surname = ENDINGS[script]
         stem = F.array_join(F.transform(counted, lambda i: _pick(SYLLABLES[script], _byte(digest, i))), "")
-        return F.concat(stem, F.when(kind == "female name", female).when(kind == "male name", male).otherwise("r"))
+        return F.concat(stem, F.when(kind == "female name", female).when(kind == "male name", male).otherwise(surname))
 
     return (F.when(kind == "ip", octets).when(kind == "card", F.concat(number, _luhn_digit(number)))
-            .when(kind.endswith("name"), F.when(plain.rlike(r"\p{IsCyrillic}"), name("cyrillic", "на", "н"))
-                  .otherwise(name("latin", "na", "n"))).otherwise(mixed))
+            .when(kind.endswith("name"), F.when(plain.rlike(r"\p{IsCyrillic}"), name("cyrillic"))
+                  .when(plain.rlike(r"\p{IsGreek}"), name("greek")).otherwise(name("latin"))).otherwise(mixed))
 
 
 def _written_like(entity: Column, alias: Column) -> Column:
@@ -189,12 +207,13 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
     tail = F.when(F.col("kind") == "email", F.regexp_extract("entity", KEPT_TAIL, 0)).otherwise("")
     mentions = mentions.select("*", head.alias("head"), tail.alias("tail")).withColumn(
         "body", F.substring("entity", F.length("head") + 1, F.length("entity") - F.length("head") - F.length("tail")))
-    # Only an IP address needs its dots to be the same entity in any format.
-    plain = F.when(F.col("kind") == "ip", F.col("entity")).when(F.col("kind") == "credential", F.col("body")).otherwise(
+    # Only an IP address needs its dots or colons to be the same entity in any format.
+    address = F.col("kind").isin("ip", "ipv6")
+    plain = F.when(address, F.lower("entity")).when(F.col("kind") == "credential", F.col("body")).otherwise(
         F.lower(F.regexp_replace("body", r"[^\p{L}\d]", "")))
     mentions = stored(mentions.withColumn("plain", plain), "entities")
     aliases = _distinct_aliases(mentions.select("kind", "plain").distinct(), key)
-    surrogate = F.when(F.col("kind") == "ip", F.col("alias")).when(
+    surrogate = F.when(address, F.col("alias")).when(
         F.col("kind") == "credential", F.concat("head", "alias")).when(
         F.col("kind").endswith("name"), F.when(F.col("body") == F.upper("body"), F.upper("alias"))
         .otherwise(F.initcap("alias"))).otherwise(F.concat("head", _written_like(F.col("body"), F.col("alias")), "tail"))

@@ -54,3 +54,28 @@ def test_later_mentions_of_a_name_get_its_surrogate(spark):
 def test_names_with_apostrophes_and_hyphens(spark, name):
     safe, = replaced(spark, [f"Mr {name} and Mx {name} left; {name}'s car stayed"])
     assert not any(part in safe for part in re.split("['’-]", name) if len(part) > 1)
+
+
+def test_code_and_prose_stay(spark):
+    texts = ["const token = tokenizer.encode(text)", "password: required for login", "version 1.2.3.4 is out", "at 12:30:45",
+             "token = get_token(user1)", "std::vector and a::b", "the bearer of responsibilities", "999.1.2.3", "sk-learn"]
+    assert replaced(spark, texts) == texts
+
+
+@pytest.mark.parametrize("before, secret, kept", [
+    ("SSN ", "123-45-6789", ""), ("host ", "2001:db8:85a3::8a2e:370:7334", ""), ("host ", "fe80::1ff:fe23:4567:890a", ""),
+    ("Authorization: Bearer ", "abcDEF123456.ghiJKL7890-x", ""), ("use ", "sk_live_" + "4eC39HqLyjWDarjt", "sk_live_"),
+    ("use ", "ghp_" + "a1B2c3D4e5F6g7H8i9J0", "ghp_"), ("password=", "correcthorse", ""), ("host ", "10.20.30.40", ""),
+    ("token: ", "0123456789abcdef0123456789abcdef", "")])
+def test_known_forms_are_replaced_in_kind(spark, before, secret, kept):
+    safe, = replaced(spark, [f"{before}{secret} now"])
+    found = safe[len(before):-len(" now")]
+    assert safe == f"{before}{found} now" and found != secret and found.startswith(kept)
+    if re.fullmatch("[0-9a-f:]+", secret):
+        assert re.fullmatch("[0-9a-f:]+", found) and len(found) == len(secret)
+
+
+@pytest.mark.parametrize("text, script", [("Mr Иван Петров", "[\u0400-\u04ff]+"), ("Mr Νίκος Παππάς", "[\u0370-\u03ff]+")])
+def test_names_keep_their_script(spark, text, script):
+    safe, = replaced(spark, [text])
+    assert safe != text and re.fullmatch(f"Mr {script} {script}", safe)
