@@ -59,11 +59,12 @@ def duplicate_load_audit(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in tables.items():
         content = [c for c in df.columns if c not in LOAD_DATE_COLUMNS]
-        per_id = (df.groupBy("id")
+        # Most ids are stored once; whole rows are only compared for the others.
+        repeated = df.groupBy(F.col("id").alias("repeated_id")).count().where(F.col("count") > 1)
+        per_id = (df.join(repeated, F.col("id").eqNullSafe(F.col("repeated_id")), "left_semi").groupBy("id")
                   .agg(F.count(F.lit(1)).alias("copies"),
                        F.count_distinct(F.struct(*LOAD_DATE_COLUMNS)).alias("load_dates"),
-                       F.count_distinct(F.struct(*content)).alias("variants"))
-                  .where(F.col("copies") > 1))
+                       F.count_distinct(F.struct(*content)).alias("variants")))
         parts.append(per_id.select(F.lit(name).alias("table_name"), "id",
                                    *[F.col(c).cast("bigint").alias(c)
                                      for c in ("copies", "load_dates", "variants")]))
