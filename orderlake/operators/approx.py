@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.plans.broadcast import broadcast_if_bounded
+from orderlake.session import stored
 
 # Estimates at or below this are replaced by exact counts.
 EXACT_BELOW = 1000
@@ -41,7 +42,8 @@ def approx_distinct_buyers_per_product(orders: DataFrame, details: DataFrame) ->
     """Estimated distinct buyers per product over all dates (guest counts as one buyer)."""
     o = orders.select(F.col("id").alias("o_id"), "product_id").where(F.col("product_id").isNotNull())
     d = details.select("order_id", "user_id").where(F.col("user_id").isNotNull())
-    pairs = o.join(d, o["o_id"] == d["order_id"], "inner").select("product_id", "user_id")
+    # Stored, so that the estimates and the exact recount share one join.
+    pairs = stored(o.join(d, o["o_id"] == d["order_id"], "inner").select("product_id", "user_id").distinct(), "buyers")
     return approx_distinct_per_key(pairs, "product_id", "user_id").withColumnRenamed(
         "estimate", "buyers_estimate")
 
