@@ -12,8 +12,10 @@ Features look at form, not at words, so that one model serves all languages:
 hashed runs of one to three characters reduced to their kind (letter, capital,
 digit, white space, each punctuation mark), and how much words and lines repeat.
 
-The model is fitted on a random sample of at most about ``max_texts`` graded
-texts. Everything else works on whole texts, one at a time.
+Every graded text takes part in the fit. The texts are spread at random over
+blocks of about ``block_texts``; each block learns weights from its own pairs,
+and the model has their mean. The threshold is the exact quantile over all graded
+texts.
 
 Defined cases: a null text is read as an empty one, which scores like any other;
 grades that are null or belong to no text teach nothing, repeated ones count
@@ -23,6 +25,8 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +34,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.session import stored
+
 HASHED = 2048
 REPEATS = 3  # of words, of words directly after each other, of lines
 SMOOTHING = 50  # characters added to each length, so that single characters of short texts weigh little
@@ -86,50 +92,92 @@ def learn_from_pairs(rows: np.ndarray, better: np.ndarray, worse: np.ndarray, pe
     return weights
 
 
-def fit(docs: DataFrame, grades: DataFrame, grade_col: str, id_col: str = "doc_id", text_col: str = "text",
-        bad_share: float | None = None, max_texts: int = 5000, pairs: int = 50_000, seed: int = 7) -> RankingModel:
-    """Learn from the texts in ``docs`` that ``grades`` grade by id; the higher grade is the better one.
-
-    ``bad_share`` of the graded texts score below the threshold; left out, it is
-    the share of texts that do not have the highest grade.
-    """
-    known = grades.select(F.col(id_col).alias("id"), F.col(grade_col).alias("grade")).dropna()
-    share = max_texts / max(1, known.count())
-    sample = F.broadcast(known.where(F.rand(seed) < share))  # at most about max_texts ids
-    graded = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(sample, "id")
-              .select("id", "grade", _feature_column(F.col("text")).alias("features")).toArrow()
-              .sort_by([("id", "ascending")]))
-    grade = graded.column("grade").to_numpy()
-    if len(set(grade.tolist())) < 2:
-        return RankingModel(np.zeros(HASHED + REPEATS, np.float32), 0.0)
-    rows = np.stack([np.frombuffer(f, np.float32) for f in graded.column("features").to_pylist()])
-    chance = np.random.default_rng(seed)
+def learn_block(rows: np.ndarray, grade: np.ndarray, pairs: int, seed: int) -> np.ndarray | None:
+    """Weights from random pairs of these rows with different grades; None if all grades are equal."""
     # Each side of a pair is drawn by grade first, so that rare grades are compared as often as common ones.
     order = np.argsort(grade, kind="stable")
     _, starts, sizes = np.unique(grade[order], return_index=True, return_counts=True)
+    if len(sizes) < 2:
+        return None
+    chance = np.random.default_rng(seed)
     one = chance.integers(len(sizes), size=pairs)
     two = (one + chance.integers(1, len(sizes), size=pairs)) % len(sizes)
     worse, better = (order[starts[level] + chance.integers(sizes[level])]
                      for level in (np.minimum(one, two), np.maximum(one, two)))
-    weights = learn_from_pairs(rows, better, worse)
+    return learn_from_pairs(rows, better, worse)
+
+
+def _mean_weights(graded: DataFrame, block_texts: int, pairs: int, seed: int) -> np.ndarray:
+    """The blocks' weights, averaged by their number of texts; zeros if no block has different grades."""
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, grades = [], []
+
+        def block(size: int) -> Iterator[pa.RecordBatch]:
+            weights = learn_block(np.stack(rows[:size]), np.array(grades[:size]), pairs, seed)
+            if weights is not None:
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights))), pa.array(
+                    weights.astype(np.float64) * len(rows[:size])), pa.array(np.full(len(weights), len(rows[:size])))],
+                    ["feature", "total", "texts"])
+            del rows[:size], grades[:size]
+
+        for batch in batches:
+            for text, grade in zip(batch.column("text"), batch.column("grade").to_pylist()):
+                rows.append(features(text.as_py()))
+                grades.append(grade)
+                if len(rows) == 2 * block_texts:  # what is left never makes a small block
+                    yield from block(block_texts)
+        if rows:
+            yield from block(len(rows))
+
+    means = (graded.select("text", "grade").mapInArrow(learn, "feature long, total double, texts long")
+             .groupBy("feature").agg((F.sum("total") / F.sum("texts")).alias("weight")).toArrow())  # one row per feature
+    weights = np.zeros(HASHED + REPEATS, np.float32)
+    weights[means.column("feature").to_numpy()] = means.column("weight").to_numpy()
+    return weights
+
+
+def _quantile(values: DataFrame, share: float, count: int) -> float:
+    """The exact quantile of a one-column table, between two values their midpoint."""
+    place = share * (count - 1)
+    ends = math.floor(place), math.ceil(place)
+    found = values.orderBy(*values.columns).rdd.zipWithIndex().filter(lambda row: row[1] in ends).collect()
+    return float(np.mean([row[0] for row, _ in found]))
+
+
+def fit(docs: DataFrame, grades: DataFrame, grade_col: str, id_col: str = "doc_id", text_col: str = "text",
+        bad_share: float | None = None, block_texts: int = 5000, pairs: int = 50_000, seed: int = 7) -> RankingModel:
+    """Learn from all texts in ``docs`` that ``grades`` grade by id; the higher grade is the better one.
+
+    Each block of texts is compared in ``pairs`` pairs. ``bad_share`` of the graded
+    texts score below the threshold; left out, it is the share of texts that do not
+    have the highest grade.
+    """
+    known = grades.select(F.col(id_col).alias("id"), F.col(grade_col).alias("grade")).dropna()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("id").isNotNull())
+    blocks = known.count() // block_texts + 1
+    # Spread by id, a block has texts from all over the table, however that is sorted. A join may use more partitions.
+    graded = texts.repartition(blocks, "id").join(known.repartition(blocks, "id"), "id").coalesce(blocks)
+    weights = _mean_weights(graded, block_texts, pairs, seed)
+    model = RankingModel(weights, 0.0)
+    if not weights.any():
+        return model
+    scores = stored(texts.select("id", _above_threshold(model, F.col("text")).alias("score")).join(known, "id")
+                    .select("score", "grade"), "graded-scores")
+    count, best = scores.agg(F.count(F.lit(1)), F.max("grade")).first()
     if bad_share is None:
-        bad_share = float((grade < grade.max()).mean())
-    return RankingModel(weights, float(np.quantile(rows @ weights, bad_share, method="midpoint")))
+        bad_share = scores.where(F.col("grade") < best).count() / count
+    return RankingModel(weights, _quantile(scores.select("score"), bad_share, count))
 
 
-def _feature_column(text: Column) -> Column:
-    @F.arrow_udf("binary")
+def _above_threshold(model: RankingModel, text: Column) -> Column:
+    @F.arrow_udf("double")
     def column(texts: pa.Array) -> pa.Array:
-        return pa.array([features(t.as_py()).tobytes() for t in texts], pa.binary())
+        return pa.array([float(features(t.as_py()) @ model.weights) - model.threshold for t in texts], pa.float64())
 
     return column(text)
 
 
 def score(model: RankingModel, text: Column) -> Column:
     """From 0 to 1: how likely the text is better than one at the threshold, which has 0.5."""
-    @F.arrow_udf("double")
-    def column(texts: pa.Array) -> pa.Array:
-        above = np.array([features(t.as_py()) @ model.weights for t in texts], np.float64) - model.threshold
-        return pa.array(1 / (1 + np.exp(-np.clip(above, -700, 700))), pa.float64())
-
-    return column(text)
+    above = _above_threshold(model, text)
+    return 1 / (1 + F.exp(-F.greatest(F.lit(-700.0), F.least(F.lit(700.0), above))))

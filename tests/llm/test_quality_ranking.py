@@ -27,6 +27,17 @@ def test_pairs_order_rows():
     assert weights == pytest.approx(truth, abs=0.25)
 
 
+def test_every_graded_text_teaches(spark):
+    # Made-up texts: a single bad one among 40,000.
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 17, "$$$ !!!").otherwise(
+        "Plain words here.").alias("text"))
+    grades = docs.select("doc_id", (F.col("doc_id") != 17).cast("int").alias("quality"))
+    model = quality_ranking.fit(docs, grades, "quality")
+    good, bad = (r[0] for r in docs.where("doc_id in (16, 17)").orderBy("doc_id").select(
+        quality_ranking.score(model, F.col("text"))).collect())
+    assert good > 0.5 > bad
+
+
 def test_odd_tables(spark):
     # Made-up texts: null, empty, repeated, with clashing column names.
     docs = spark.createDataFrame([(1, "Good prose here.", 5.0), (1, "Good prose here.", 5.0), (2, "!!! $$$ !!!", 5.0), (3, None, 5.0),
