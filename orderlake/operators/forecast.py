@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import load_date, parse_business_date, to_date_value
+from orderlake.operators.dedup import distinct_rows
 from orderlake.operators.latest import latest_by_load
 
 HISTORY_DAYS = 28
@@ -27,7 +28,7 @@ HORIZON_DAYS = 7
 
 def daily_units(orders: DataFrame) -> DataFrame:
     """Units per product and business date over distinct clean order rows."""
-    return (orders.distinct()
+    return (distinct_rows(orders)
             .where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
             .withColumn("business_date", parse_business_date("created_at"))
             .where(F.col("business_date").isNotNull())
