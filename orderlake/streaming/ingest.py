@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.operators.dedup import distinct_rows
 from orderlake.sources.lake import append_lake, is_missing_path, read_lake
 from orderlake.streaming.common import (batch_load_dates, load_date_filter, read_lake_stream,
                                         start_batches)
@@ -20,24 +22,23 @@ from orderlake.streaming.common import (batch_load_dates, load_date_filter, read
 
 def new_rows(spark: SparkSession, batch: DataFrame, target_root: str, table: str) -> DataFrame:
     """Distinct batch rows not yet in the target's partitions of the same load dates."""
-    rows = batch.distinct()
-    dates = batch_load_dates(rows)
+    dates = batch_load_dates(batch)
     if not dates:
-        return rows.limit(0)
+        return batch
     try:
         present = read_lake(spark, target_root, table).where(load_date_filter(dates))
     except AnalysisException as exc:
         if is_missing_path(exc):
-            return rows
+            return distinct_rows(batch)
         raise
-    return rows.join(present.select(*rows.columns), on=[rows[c].eqNullSafe(present[c]) for c in rows.columns],
-                     how="left_anti")
+    # Both are shuffled once, by id, and compared as one table.
+    both = batch.withColumn("held", F.lit(False)).unionByName(present.select(*batch.columns).withColumn("held", F.lit(True)))
+    return (both.repartition("id").groupBy(*batch.columns).agg(F.bool_or("held").alias("held"))
+            .where(~F.col("held")).drop("held"))
 
 
 def append_batch(spark: SparkSession, batch: DataFrame, target_root: str, table: str) -> None:
-    rows = new_rows(spark, batch, target_root, table)
-    if rows.limit(1).count() > 0:
-        append_lake(rows, target_root, table)
+    append_lake(new_rows(spark, batch, target_root, table), target_root, table)
 
 
 def start_ingest(spark: SparkSession, landing_root: str, target_root: str, table: str, checkpoint: str,
