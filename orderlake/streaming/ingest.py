@@ -9,32 +9,40 @@ makes every batch's write all or nothing once it completes.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.operators.dedup import distinct_rows
-from orderlake.sources.lake import append_lake, is_missing_path, read_lake
-from orderlake.streaming.common import (batch_load_dates, load_date_filter, read_lake_stream,
-                                        start_batches)
+from orderlake.schemas import LOAD_DATE_COLUMNS
+from orderlake.sources.lake import append_lake, lake_exists, read_lake
+from orderlake.streaming.common import load_date_filter, read_lake_stream, start_batches
+
+PART_ROWS = 500_000  # about as many rows are compared together, whatever the size of a batch
 
 
 def new_rows(spark: SparkSession, batch: DataFrame, target_root: str, table: str) -> DataFrame:
-    """Distinct batch rows not yet in the target's partitions of the same load dates."""
-    dates = batch_load_dates(batch)
-    if not dates:
-        return batch
-    try:
-        present = read_lake(spark, target_root, table).where(load_date_filter(dates))
-    except AnalysisException as exc:
-        if is_missing_path(exc):
-            return distinct_rows(batch)
-        raise
-    # Both are shuffled once, by id, and compared as one table.
-    both = batch.withColumn("held", F.lit(False)).unionByName(present.select(*batch.columns).withColumn("held", F.lit(True)))
-    return (both.repartition("id").groupBy(*batch.columns).agg(F.bool_or("held").alias("held"))
-            .where(~F.col("held")).drop("held"))
+    """Distinct batch rows not yet in the target's partitions of the same load dates.
+
+    Both are shuffled once, by load date and a part of it chosen by id.
+    """
+    def sizes(rows: DataFrame) -> dict[tuple, int]:
+        """Rows of each load date (a handful per micro-batch)."""
+        return {tuple(r)[:-1]: r[-1] for r in rows.groupBy(*LOAD_DATE_COLUMNS).count().collect()}
+
+    columns, held = batch.columns, sizes(batch)
+    both = batch.withColumn("held", F.lit(False))
+    if held and lake_exists(spark, target_root, table):
+        present = read_lake(spark, target_root, table).where(load_date_filter(list(held)))
+        for date, rows in sizes(present).items():
+            held[date] += rows
+        both = both.unionByName(present.select(*columns).withColumn("held", F.lit(True)))
+    parts = F.lit(1)
+    for rows in sorted({n // PART_ROWS for n in held.values()} - {0}):
+        parts = F.when(load_date_filter([d for d, n in held.items() if n // PART_ROWS == rows]), rows + 1).otherwise(parts)
+    # More partitions than parts, so that few parts share one.
+    return (both.withColumn("part", F.pmod(F.xxhash64("id"), parts))
+            .repartition(2 * sum(held.values()) // PART_ROWS + 1, *LOAD_DATE_COLUMNS, "part")
+            .groupBy(*columns, "part").agg(F.bool_or("held").alias("held")).where(~F.col("held")).select(*columns))
 
 
 def append_batch(spark: SparkSession, batch: DataFrame, target_root: str, table: str) -> None:

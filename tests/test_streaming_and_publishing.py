@@ -9,7 +9,8 @@ from orderlake.plans import reports as R
 from orderlake.plans import seed as S
 from orderlake.schemas import LOAD_DATE_COLUMNS, REPORT_TABLES, lake_schema
 from orderlake.session import new_work_dir
-from orderlake.sources.lake import Lake, append_lake
+from orderlake.sources.lake import Lake, append_lake, read_lake
+from orderlake.streaming import ingest
 from orderlake.streaming.quarantine import divert_batch, read_rejects, start_quarantine
 from orderlake.streaming.revenue import read_report, start_revenue
 from orderlake.views import loading, streaming
@@ -48,6 +49,21 @@ def test_a_replayed_batch_adds_nothing(spark):
     assert read_rejects(spark, work).count() == 4
 
 
+def test_batches_are_compared_in_small_parts_that_lie_by_load_date(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "PART_ROWS", 101, raising=False)
+    work = new_work_dir(spark, "test-parts")
+    day = F.when(F.col("id") < 900, "01").otherwise(F.lpad((F.col("id") % 8 + 2).cast("string"), 2, "0"))
+    batch = spark.range(1300).select("id", F.lit(1).alias("product_id"), F.lit(1).alias("quantity"), F.lit("2023-04-01").alias("created_at"),
+                                     F.lit("2023").alias("year"), F.lit("04").alias("month"), day.alias("day"))
+    lying = (ingest.new_rows(spark, batch.union(batch), work, "shop_orders").withColumn("place", F.spark_partition_id())
+             .groupBy("day").agg(F.count_distinct("place").alias("places"), F.count("*").alias("n")))
+    places = {r.day: (r.places, r.n) for r in lying.collect()}
+    assert places.pop("01")[0] > 5 and len(places) == 8 and all(r == (1, 50) for r in places.values())
+    ingest.append_batch(spark, batch.where("id % 3 = 0"), work, "shop_orders")
+    ingest.append_batch(spark, batch, work, "shop_orders")
+    assert same(read_lake(spark, work, "shop_orders"), batch)
+
+
 def test_rerun_replaces_the_day(spark, small):
     table = loading.daily_report_rerun(spark, small)
     lake = Lake(spark, small)
