@@ -23,7 +23,8 @@ PART_ROWS = 500_000  # about as many rows are compared together, whatever the si
 def new_rows(spark: SparkSession, batch: DataFrame, target_root: str, table: str) -> DataFrame:
     """Distinct batch rows not yet in the target's partitions of the same load dates.
 
-    Both are shuffled once, by load date and a part of it chosen by id.
+    Both are shuffled once, by load date and a part of it chosen by id, so that
+    the result can be written as it lies.
     """
     def sizes(rows: DataFrame) -> dict[tuple, int]:
         """Rows of each load date (a handful per micro-batch)."""
@@ -46,7 +47,7 @@ def new_rows(spark: SparkSession, batch: DataFrame, target_root: str, table: str
 
 
 def append_batch(spark: SparkSession, batch: DataFrame, target_root: str, table: str) -> None:
-    append_lake(new_rows(spark, batch, target_root, table), target_root, table)
+    append_lake(new_rows(spark, batch, target_root, table), target_root, table, gather=False)
 
 
 def start_ingest(spark: SparkSession, landing_root: str, target_root: str, table: str, checkpoint: str,

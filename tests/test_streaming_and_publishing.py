@@ -9,7 +9,7 @@ from orderlake.plans import reports as R
 from orderlake.plans import seed as S
 from orderlake.schemas import LOAD_DATE_COLUMNS, REPORT_TABLES, lake_schema
 from orderlake.session import new_work_dir
-from orderlake.sources.lake import Lake, append_lake, read_lake
+from orderlake.sources.lake import Lake, append_lake, lake_files, read_lake
 from orderlake.streaming import ingest
 from orderlake.streaming.quarantine import divert_batch, read_rejects, start_quarantine
 from orderlake.streaming.revenue import read_report, start_revenue
@@ -62,6 +62,7 @@ def test_batches_are_compared_in_small_parts_that_lie_by_load_date(spark, monkey
     ingest.append_batch(spark, batch.where("id % 3 = 0"), work, "shop_orders")
     ingest.append_batch(spark, batch, work, "shop_orders")
     assert same(read_lake(spark, work, "shop_orders"), batch)
+    assert lake_files(spark, work, "shop_orders", "2023-04-01").count() > 5  # written as they lie, not gathered again
 
 
 def test_rerun_replaces_the_day(spark, small):
