@@ -12,13 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.schemas import LOAD_DATE_COLUMNS, lake_schema
-from orderlake.sources.lake import append_lake, is_missing_path, read_lake, table_path
+from orderlake.sources.lake import append_lake, lake_exists, read_lake, table_path
 
 
 def read_lake_stream(spark: SparkSession, root: str, table: str,
@@ -37,14 +36,8 @@ def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     With ``available_now`` the query processes what has arrived and stops, as a
     scheduled run does; otherwise it keeps running.
     """
-    def kept(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # handlers look at a batch several times
-        try:
-            handler(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = stream.writeStream.foreachBatch(kept).option("checkpointLocation", checkpoint)
+    # A handler that looks at a batch twice reads its files twice: they are far smaller than its rows in memory.
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -71,13 +64,11 @@ def append_once(spark: SparkSession, rows: DataFrame, batch_id: int, root: str,
     committed. Equal rows of other batches have other tags and all stay.
     """
     tagged = rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
-    dates = batch_load_dates(rows)
-    if not dates:
-        return
-    try:
+    if lake_exists(spark, root, table, tagged.schema):
+        dates = batch_load_dates(rows)
+        if not dates:
+            return
         written = read_lake(spark, root, table, tagged.schema).where(load_date_filter(dates) & (F.col("batch") == batch_id))
-        tagged = tagged.exceptAll(written.select(*tagged.columns))
-    except AnalysisException as exc:
-        if not is_missing_path(exc):
-            raise
+        if not written.isEmpty():
+            tagged = tagged.exceptAll(written.select(*tagged.columns))
     append_lake(tagged, root, table)

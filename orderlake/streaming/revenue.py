@@ -18,10 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from orderlake.plans.incremental_report import affected_dates, report_for_dates
 from orderlake.schemas import lake_schema
-from orderlake.sources.lake import lake_exists, read_lake
+from orderlake.sources.lake import read_lake
 from orderlake.streaming.common import append_once, read_lake_stream, start_batches
 
 ORDER_COLUMNS = lake_schema("shop_orders").fieldNames()
@@ -48,10 +49,10 @@ def _append_batch_rows(spark: SparkSession, batch: DataFrame, batch_id: int, sta
 
 def update_report(spark: SparkSession, batch: DataFrame, batch_id: int, state_root: str, report_path: str,
                   product: DataFrame, inventory: DataFrame) -> None:
-    new_orders = batch.where(F.col("kind") == "order").select("o.*")
-    new_lines = batch.where(F.col("kind") == "detail").select("d.*")
     _append_batch_rows(spark, batch, batch_id, state_root)
     orders, details = (_accumulated(spark, state_root, table) for table in ("shop_orders", "order_detail"))
+    # The batch's rows are read back by its tag, a column or two of them instead of whole rows.
+    new_orders, new_lines = (rows.where(F.col("batch") == batch_id) for rows in (orders, details))
     dates = affected_dates(orders, new_orders, new_lines)
     if dates:
         (report_for_dates(orders, details, product, inventory, dates)
@@ -60,9 +61,8 @@ def update_report(spark: SparkSession, batch: DataFrame, batch_id: int, state_ro
 
 
 def _accumulated(spark: SparkSession, state_root: str, table: str) -> DataFrame:
-    if lake_exists(spark, state_root, table):
-        return read_lake(spark, state_root, table)
-    return spark.createDataFrame([], lake_schema(table))  # no batch has brought any yet
+    """Every row that has arrived, tagged with its ``batch``."""
+    return read_lake(spark, state_root, table, StructType([*lake_schema(table), StructField("batch", LongType())]))
 
 
 def start_revenue(spark: SparkSession, landing_root: str, product: DataFrame, inventory: DataFrame,

@@ -11,6 +11,7 @@ from orderlake.schemas import LOAD_DATE_COLUMNS, REPORT_TABLES, lake_schema
 from orderlake.session import new_work_dir
 from orderlake.sources.lake import Lake, append_lake, lake_files, read_lake
 from orderlake.streaming import ingest
+from orderlake.streaming.common import read_lake_stream, start_batches
 from orderlake.streaming.quarantine import divert_batch, read_rejects, start_quarantine
 from orderlake.streaming.revenue import read_report, start_revenue
 from orderlake.views import loading, streaming
@@ -49,6 +50,13 @@ def test_a_replayed_batch_adds_nothing(spark):
     assert read_rejects(spark, work).count() == 4
 
 
+def test_batches_are_not_kept_in_memory(spark, small):
+    work, kept = new_work_dir(spark, "test-kept"), []
+    stream = read_lake_stream(spark, streaming.landing_folder(spark, small, ("shop_orders",), work), "shop_orders")
+    start_batches(stream, lambda batch, _: kept.append(batch.storageLevel.useMemory), f"{work}/c").awaitTermination()
+    assert kept == [False]
+
+
 def test_batches_are_compared_in_small_parts_that_lie_by_load_date(spark, monkeypatch):
     monkeypatch.setattr(ingest, "PART_ROWS", 101, raising=False)
     work = new_work_dir(spark, "test-parts")
