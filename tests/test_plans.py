@@ -23,3 +23,14 @@ def test_day_filter_and_pruning_reach_the_scan(spark, small):
     assert "ReadSchema" in text
     corrected = plan_text(reports.daily_gross_revenue_corrected(spark, small))
     assert "ReadSchema: struct<id:bigint,product_id:int,quantity:int,created_at:string>" in corrected
+
+
+def test_payment_lines_of_a_day_are_shuffled_once(spark, small):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        text = plan_text(reports.daily_gross_revenue_corrected(spark, small))
+    finally:
+        spark.conf.set(setting, before)
+    assert len([line for line in text.splitlines() if "Exchange hashpartitioning(" in line and "order_id" in line]) == 1
