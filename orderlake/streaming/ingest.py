@@ -17,7 +17,7 @@ from orderlake.schemas import LOAD_DATE_COLUMNS
 from orderlake.sources.lake import append_lake, lake_exists, read_lake
 from orderlake.streaming.common import load_date_filter, read_lake_stream, start_batches
 
-PART_ROWS = 500_000  # about as many rows are compared together, whatever the size of a batch
+PART_ROWS = 250_000  # about as many rows are compared together, whatever the size of a batch
 
 
 def new_rows(spark: SparkSession, batch: DataFrame, target_root: str, table: str) -> DataFrame:
